@@ -128,3 +128,124 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_record_report(
         tables.permit_records(spark, data_dir), tables.assessment_records(spark, data_dir)
     )
+
+
+# --- current versions ------------------------------------------------------------------
+
+def latest_permit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.plans.versions_job import upsert_latest_permits
+    return upsert_latest_permits(spark, tables.permit_records(spark, data_dir))
+
+
+def latest_assessment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.plans.versions_job import upsert_latest_assessments
+    return upsert_latest_assessments(spark, tables.assessment_records(spark, data_dir))
+
+
+def current_permits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.cleaning import clean_permit_columns
+    from parcelwise.operators.versions import latest_per_key
+    current = latest_per_key(tables.permit_records(spark, data_dir), "permit_number")
+    return marts.permits_monthly(clean_permit_columns(current))
+
+
+# --- sketches --------------------------------------------------------------------------
+
+def approx_median_value_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.sketches import approx_median_by
+    return approx_median_by(tables.property_rows(spark, data_dir), "neighborhood", "assessed_value")
+
+
+def approx_distinct_accounts_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.sketches import approx_distinct_by
+    return approx_distinct_by(tables.property_rows(spark, data_dir), "neighborhood", "account_number")
+
+
+def approx_permit_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.sketches import approx_quantiles
+    return approx_quantiles(tables.permit_rows(spark, data_dir), "project_value")
+
+
+# --- value model -----------------------------------------------------------------------
+
+def _valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.valuation import valuation_rows as rows_of
+    return rows_of(tables.property_features(spark, data_dir))
+
+
+def valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _valuation_rows(spark, data_dir)
+
+
+def valuation_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.valuation import valuation_null_profile as profile
+    return profile(_valuation_rows(spark, data_dir))
+
+
+def modeling_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.valuation import modeling_sample as sample
+    return sample(_valuation_rows(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.valuation import modeling_sample as sample
+    from parcelwise.operators.valuation import train_test_split as split
+    return split(sample(_valuation_rows(spark, data_dir)).checkpoint()).select("property_id", "is_test")
+
+
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.sampling import stratified_sample as strat
+    return strat(_valuation_rows(spark, data_dir), "tax_class", "property_id", 5000).select("property_id", "tax_class")
+
+
+def valuation_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.valuation import feature_matrix
+    rows = _valuation_rows(spark, data_dir).checkpoint()
+    _, out = feature_matrix(rows)
+    return out.select("property_id", "log_value", "features")
+
+
+def median_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.valuation import median_baseline_scores as scores
+    return scores(_valuation_rows(spark, data_dir).checkpoint())
+
+
+def property_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.plans.valuation_job import run_value_model
+    return run_value_model(spark, data_dir).scorecard
+
+
+def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.plans.valuation_job import run_value_model
+    return run_value_model(spark, data_dir).predictions
+
+
+# --- clusters and forecasts ------------------------------------------------------------
+
+def clustering_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.clustering import clustering_features as feats
+    from parcelwise.plans.model_jobs import clusterable_rows
+    return feats(clusterable_rows(spark, data_dir))
+
+
+def rows_with_null_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.clustering import rows_with_null_features as report
+    from parcelwise.plans.model_jobs import clusterable_rows
+    return report(clusterable_rows(spark, data_dir))
+
+
+def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.clustering import clustering_features as feats
+    from parcelwise.operators.clustering import kmeans_elbow as elbow
+    from parcelwise.plans.model_jobs import clusterable_rows
+    return elbow(feats(clusterable_rows(spark, data_dir)).cache())
+
+
+def neighbourhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.plans.model_jobs import cluster_neighbourhoods
+    return cluster_neighbourhoods(spark, data_dir)
+
+
+def cluster_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.plans.model_jobs import forecast_cluster_permits
+    return forecast_cluster_permits(spark, data_dir)

@@ -1,0 +1,73 @@
+"""A Parquet table kept current by key, rewritten one hash bucket at a time.
+
+Rows are partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``. A merge reads only
+the buckets its updates touch (partition pruning), resolves them with the stored rows,
+and replaces just those partitions (dynamic partition overwrite). Merges are idempotent:
+applying the same updates again leaves the same table, so a replayed batch after a
+restart changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from parcelwise.config import require_checkpoint_dir
+from parcelwise.operators.versions import latest_per_key
+from parcelwise.sources.storage import path_exists
+
+BUCKET_COL = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored rows (without the bucket column); empty when nothing was stored yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = StructType([*schema.fields, StructField(BUCKET_COL, IntegerType(), True)])
+    return spark.read.schema(full).parquet(path).drop(BUCKET_COL)
+
+
+def merge_into_store(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                     mode: str = "latest", order_col: str = "received_at",
+                     buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``updates`` into the store at ``path``.
+
+    ``mode="latest"`` keeps, per key, the row with the greatest ``order_col`` among the
+    stored and incoming rows (order of merges does not matter). ``mode="replace"`` lets an
+    incoming row replace the stored row with the same key (null keys match null keys).
+    """
+    require_checkpoint_dir(spark)
+    schema = updates.schema
+    incoming = updates.withColumn(BUCKET_COL, bucket_of(keys, buckets))
+    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+    if not touched:
+        return
+    if path_exists(spark, path):
+        full = StructType([*schema.fields, StructField(BUCKET_COL, IntegerType(), True)])
+        stored = spark.read.schema(full).parquet(path).filter(F.col(BUCKET_COL).isin(touched))
+    else:
+        stored = spark.createDataFrame([], incoming.schema)
+    if mode == "latest":
+        merged = latest_per_key(stored.unionByName(incoming), keys, order_col)
+    elif mode == "replace":
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & stored[k].eqNullSafe(incoming[k])
+        kept = stored.join(incoming.select(*keys), cond, "left_anti")
+        merged = kept.unionByName(incoming)
+    else:
+        raise ValueError(f"unknown merge mode {mode!r}")
+    # The result is read from the partitions it replaces, so cut the lineage first.
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COL)
+        .parquet(path)
+    )
