@@ -1,5 +1,6 @@
 """Comparison of Spark results with DuckDB reference statements."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -10,6 +11,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         v = v.item()
     if isinstance(v, float):
