@@ -249,3 +249,35 @@ def neighbourhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     from parcelwise.plans.model_jobs import forecast_cluster_permits
     return forecast_cluster_permits(spark, data_dir)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def stream_permit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.config import run_folder
+    from parcelwise.sources.raw import table_path
+    from parcelwise.streaming.permit_ingest import ingest_permits
+    root = run_folder(spark, "stream_permit_ingest")
+    return ingest_permits(spark, table_path(data_dir, "permit_records"), f"{root}/permits", f"{root}/checkpoint")
+
+
+def stream_permits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.config import run_folder
+    from parcelwise.sources.raw import table_path
+    from parcelwise.streaming.monthly import stream_monthly
+    root = run_folder(spark, "stream_permits_monthly")
+    return stream_monthly(spark, table_path(data_dir, "permit_records"), f"{root}/monthly", f"{root}/checkpoint")
+
+
+def stream_assessment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.config import run_folder
+    from parcelwise.sources.raw import table_path
+    from parcelwise.streaming.assessment_upsert import upsert_assessments
+    root = run_folder(spark, "stream_assessment_upsert")
+    return upsert_assessments(spark, table_path(data_dir, "assessment_records"), f"{root}/current", f"{root}/checkpoint")
+
+
+# --- the whole chain -------------------------------------------------------------------
+
+def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_all_jobs(spark, data_dir)

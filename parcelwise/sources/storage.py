@@ -24,3 +24,8 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
         return []
     names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile()]
     return sorted(n for n in names if n.endswith(suffix))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
