@@ -3,7 +3,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelwise.functions import (
     log1p_clipped,
@@ -94,4 +93,3 @@ def test_parsers_stay_in_codegen(spark):
     df = one_col(spark, ["1"]).select(parse_currency("x"), parse_issue_date("x"), normalize_key("x"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None
