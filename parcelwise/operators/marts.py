@@ -209,3 +209,52 @@ SELECT year, month_number,
             THEN sum(coalesce(project_value, 0)) / count(project_value) END AS avg_permit_value
 FROM p GROUP BY year, month_number
 """
+
+
+def permits_by_category(permits: DataFrame) -> DataFrame:
+    """Per year, month, job category and work type: permit count, value total and mean value."""
+    keys = ["year", "month_number", "job_category", "work_type"]
+    return permits.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("permits_count"),
+        F.sum(F.coalesce(F.col("project_value"), F.lit(0.0))).alias("total_construction_value"),
+        F.avg("project_value").alias("avg_construction_value"),
+    )
+
+
+def neighbourhood_profile_mart(rollup: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each neighbourhood's rollup with its census profile and permits per 1,000 residents.
+
+    A left join on the normalized name: rollup rows without a profile keep null profile
+    columns. The rate is null when the population is null or 0.
+    """
+    prof = broadcast_if_small(profiles.select(
+        "neighborhood", "population", "median_income", "unemployment_rate", "percent_immigrant", "percent_seniors"))
+    joined = rollup.select("neighborhood", "months_observed", "total_permits", "total_construction_value",
+                           "n_properties", "avg_assessed_value").join(prof, "neighborhood", "left")
+    rate = F.when(F.col("population") > 0, F.col("total_permits") * F.lit(1000.0) / F.col("population"))
+    return joined.withColumn("permits_per_1000_residents", rate)
+
+
+PERMITS_BY_CATEGORY_SQL = f"""
+WITH p AS ({PERMITS_SQL})
+SELECT year, month_number, job_category, work_type,
+       CAST(count(*) AS BIGINT) AS permits_count,
+       CAST(sum(coalesce(project_value, 0)) AS DOUBLE) AS total_construction_value,
+       avg(project_value) AS avg_construction_value
+FROM p GROUP BY year, month_number, job_category, work_type
+"""
+
+
+def _profile_mart_sql() -> str:
+    from parcelwise.operators.cleaning import NEIGHBORHOOD_PROFILES_SQL
+    return f"""
+WITH r AS ({NEIGHBOURHOOD_ROLLUP_SQL}), f AS ({NEIGHBORHOOD_PROFILES_SQL})
+SELECT r.neighborhood, r.months_observed, r.total_permits, r.total_construction_value, r.n_properties,
+       r.avg_assessed_value, f.population, f.median_income, f.unemployment_rate, f.percent_immigrant,
+       f.percent_seniors,
+       CASE WHEN f.population > 0 THEN r.total_permits * 1000.0 / f.population END AS permits_per_1000_residents
+FROM r LEFT JOIN f ON r.neighborhood = f.neighborhood
+"""
+
+
+NEIGHBOURHOOD_PROFILE_MART_SQL = _profile_mart_sql()

@@ -281,3 +281,33 @@ def stream_assessment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_all_jobs(spark, data_dir)
+
+
+# --- further reports -------------------------------------------------------------------
+
+def permit_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.permits_by_category(tables.permit_rows(spark, data_dir))
+
+
+def neighbourhood_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.neighbourhood_profile_mart(tables.rollup(spark, data_dir), tables.profiles(spark, data_dir))
+
+
+def _model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.plans.valuation_job import run_value_model
+    return run_value_model(spark, data_dir).report_rows()
+
+
+def value_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.reports import residual_analysis
+    return residual_analysis(_model_predictions(spark, data_dir))
+
+
+def value_model_error_by_price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.reports import error_by_price_bucket, residual_analysis
+    return error_by_price_bucket(residual_analysis(_model_predictions(spark, data_dir)))
+
+
+def value_model_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    from parcelwise.operators.reports import kpis_by_slice
+    return kpis_by_slice(_model_predictions(spark, data_dir))
