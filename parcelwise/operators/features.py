@@ -137,14 +137,31 @@ def standardize(df: DataFrame, cols: list[str], fit_on: DataFrame | None = None)
     return df.withColumns({c: (F.col(c) - F.lit(m)) / F.lit(s) for c, (m, s) in stats.items()})
 
 
-def one_hot(value: Column | str, categories: list) -> Column:
-    """0/1 indicators, one per fitted category in order; an unseen value or null gives all zeros."""
+def category_index(value: Column | str, categories: list) -> Column:
+    """1-based position of ``value`` among the fitted categories; 0 when unseen or null."""
     value = F.col(value) if isinstance(value, str) else value
     if not categories:
+        return F.lit(0)
+    return F.coalesce(F.array_position(F.array(*[F.lit(v) for v in categories]), value).cast("int"), F.lit(0))
+
+
+def one_hot_from_index(index: Column | str, size: int) -> Column:
+    """0/1 indicators of length ``size`` with a 1 at the 1-based ``index`` (none when it is 0).
+
+    Written as one array of comparisons, which whole-stage code generation compiles;
+    ``index`` should be a plain column, since each comparison reads it.
+    """
+    index = F.col(index) if isinstance(index, str) else index
+    if size == 0:
         return F.array().cast("array<double>")
-    idx = F.array_position(F.array(*[F.lit(v) for v in categories]), value)
-    return F.transform(F.sequence(F.lit(1), F.lit(len(categories))),
-                       lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)))
+    return F.array(*[(index == F.lit(k)).cast("double") for k in range(1, size + 1)])
+
+
+def one_hot(df: DataFrame, col: str, categories: list, out: str) -> DataFrame:
+    """Add ``out``: 0/1 indicators, one per fitted category in order; unseen or null gives all zeros."""
+    tmp = f"_{out}_index"
+    return (df.withColumn(tmp, category_index(col, categories))
+            .withColumn(out, one_hot_from_index(tmp, len(categories))).drop(tmp))
 
 
 class FeatureMatrix:
@@ -167,15 +184,18 @@ class FeatureMatrix:
     def size(self) -> int:
         return len(self.numeric) + sum(len(v) for v in self.categories.values())
 
-    def features(self) -> Column:
-        """ARRAY<DOUBLE>: imputed numbers, then one-hot blocks of the mode-filled categories."""
-        nums = F.array(*[F.coalesce(F.col(c), F.lit(self.medians[c])).cast("double") for c in self.numeric])
-        blocks = []
-        for c in self.categorical:
-            filled = F.coalesce(F.col(c), F.lit(self.modes[c]))
-            blocks.append(one_hot(filled, self.categories[c]))
-        return F.concat(nums, *blocks)
-
     def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
-        return df.withColumn(out, self.features())
+        """Add ``out`` (ARRAY<DOUBLE>): imputed numbers, then one-hot blocks of the mode-filled categories.
+
+        Each category's position is computed once per row into a helper column, so the
+        one-hot blocks cost one comparison per indicator.
+        """
+        idx = {c: f"_idx_{c}" for c in self.categorical}
+        indexed = df.withColumns({
+            idx[c]: category_index(F.coalesce(F.col(c), F.lit(self.modes[c])), self.categories[c])
+            for c in self.categorical
+        })
+        nums = F.array(*[F.coalesce(F.col(c), F.lit(self.medians[c])).cast("double") for c in self.numeric])
+        blocks = [one_hot_from_index(idx[c], len(self.categories[c])) for c in self.categorical]
+        return indexed.withColumn(out, F.concat(nums, *blocks)).drop(*idx.values())
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.operators.cleaning import PERMITS_SQL, PROPERTIES_SQL
+from parcelwise.operators.cleaning import NEIGHBORHOOD_PROFILES_SQL, PERMITS_SQL, PROPERTIES_SQL
 from parcelwise.operators.joins import broadcast_if_small
 
 MONTH_KEYS = ["neighborhood", "year", "month_number"]
@@ -245,9 +245,7 @@ FROM p GROUP BY year, month_number, job_category, work_type
 """
 
 
-def _profile_mart_sql() -> str:
-    from parcelwise.operators.cleaning import NEIGHBORHOOD_PROFILES_SQL
-    return f"""
+NEIGHBOURHOOD_PROFILE_MART_SQL = f"""
 WITH r AS ({NEIGHBOURHOOD_ROLLUP_SQL}), f AS ({NEIGHBORHOOD_PROFILES_SQL})
 SELECT r.neighborhood, r.months_observed, r.total_permits, r.total_construction_value, r.n_properties,
        r.avg_assessed_value, f.population, f.median_income, f.unemployment_rate, f.percent_immigrant,
@@ -255,6 +253,3 @@ SELECT r.neighborhood, r.months_observed, r.total_permits, r.total_construction_
        CASE WHEN f.population > 0 THEN r.total_permits * 1000.0 / f.population END AS permits_per_1000_residents
 FROM r LEFT JOIN f ON r.neighborhood = f.neighborhood
 """
-
-
-NEIGHBOURHOOD_PROFILE_MART_SQL = _profile_mart_sql()

@@ -18,7 +18,7 @@ from parcelwise.functions.transforms import back_transform
 from parcelwise.operators import sampling
 from parcelwise.operators.evaluation import regression_metrics
 from parcelwise.operators.features import FeatureMatrix, exact_median
-from parcelwise.operators.marts import PERMIT_FEATURE_COLUMNS
+from parcelwise.operators.marts import PERMIT_FEATURE_COLUMNS, PROPERTY_FEATURES_SQL
 from parcelwise.operators.quality import null_profile
 
 NUMERIC_FEATURES = ["latitude", "longitude", *PERMIT_FEATURE_COLUMNS]
@@ -118,7 +118,8 @@ def fit_value_model(train: DataFrame, rounds: int = 300, depth: int = 6, rate: f
                     seed: int = SEED) -> ValueModel:
     """Fit medians, modes, categories and the boosted trees on the training rows only."""
     prep = FeatureMatrix.fit(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    vectors = prep.transform(train).select(array_to_vector("features").alias("vector"), "log_value").cache()
+    vectors = prep.transform(train).select(array_to_vector("features").alias("vector"), "log_value")
+    vectors = vectors.repartition(training_partitions(train)).cache()
     try:
         model = boosted_regressor(depth, rate, rounds, seed).fit(vectors)
     finally:
@@ -126,6 +127,13 @@ def fit_value_model(train: DataFrame, rounds: int = 300, depth: int = 6, rate: f
     return ValueModel(prep, model, exact_median(train, "log_value"))
 
 
+def training_partitions(train: DataFrame, rows_per_partition: int = 5_000) -> int:
+    """Partitions for a bounded training set: enough to use the cores, few enough that each
+    task of MLlib's per-level aggregations has real work."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, train.count() // rows_per_partition))
+
+
 def model_scorecard(scored: DataFrame) -> DataFrame:
     """Baseline and model scores on held-out rows: log scale for both, and the model in dollars.
 
@@ -157,16 +165,11 @@ def n_test_rows(n: int, fraction: float = TEST_FRACTION) -> int:
 
 
 # DuckDB statements computing the same relations from the raw tables.
-def _valuation_sql() -> str:
-    from parcelwise.operators.marts import PROPERTY_FEATURES_SQL
-    return f"""
+VALUATION_ROWS_SQL = f"""
 SELECT *, ln(1 + assessed_value) AS log_value FROM ({PROPERTY_FEATURES_SQL})
 WHERE assessed_value > 0 AND assessed_value < 50000000
 """
 
-
-VALUATION_ROWS_SQL = _valuation_sql()
-
 VALUATION_NULL_PROFILE_SQL = f"""
 WITH v AS ({VALUATION_ROWS_SQL}),
 c AS (UNPIVOT (SELECT

@@ -10,13 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelwise.operators import marts, quality
-from parcelwise.plans import jobs, tables
+from parcelwise.lineage import checkpointed
+from parcelwise.config import run_folder
+from parcelwise.operators import (
+    cleaning,
+    clustering,
+    marts,
+    quality,
+    reports,
+    sampling,
+    sketches,
+    valuation,
+    versions,
+)
+from parcelwise.plans import jobs, model_jobs, tables, valuation_job, versions_job
 from parcelwise.sources import inventory
-
+from parcelwise.sources.raw import table_path
+from parcelwise.streaming import assessment_upsert, monthly, permit_ingest
 
 # --- loading ---------------------------------------------------------------------------
 
+
 def load_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_permits(spark, data_dir)
 
@@ -47,19 +61,21 @@ def property_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the mart --------------------------------------------------------------------------
 
+
+def _views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return jobs.register_views(spark, tables.permit_rows(spark, data_dir), tables.property_rows(spark, data_dir))
+
+
 def permits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = jobs.register_views(spark, tables.permit_rows(spark, data_dir), tables.property_rows(spark, data_dir))
-    return views["v_permits_monthly"]
+    return _views(spark, data_dir)["v_permits_monthly"]
 
 
 def properties_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = jobs.register_views(spark, tables.permit_rows(spark, data_dir), tables.property_rows(spark, data_dir))
-    return views["v_properties_by_neighborhood"]
+    return _views(spark, data_dir)["v_properties_by_neighborhood"]
 
 
 def neighbourhood_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = jobs.register_views(spark, tables.permit_rows(spark, data_dir), tables.property_rows(spark, data_dir))
-    return views["v_neighborhood_monthly"]
+    return _views(spark, data_dir)["v_neighborhood_monthly"]
 
 
 def export_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +99,17 @@ def property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.property_features(spark, data_dir)
 
 
+def permit_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.permits_by_category(tables.permit_rows(spark, data_dir))
+
+
+def neighbourhood_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.neighbourhood_profile_mart(tables.rollup(spark, data_dir), tables.profiles(spark, data_dir))
+
+
 # --- load checks -----------------------------------------------------------------------
 
+
 def permit_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_count(tables.permit_rows(spark, data_dir))
 
@@ -132,182 +157,139 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- current versions ------------------------------------------------------------------
 
+
 def latest_permit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.plans.versions_job import upsert_latest_permits
-    return upsert_latest_permits(spark, tables.permit_records(spark, data_dir))
+    return versions_job.upsert_latest_permits(spark, tables.permit_records(spark, data_dir))
 
 
 def latest_assessment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.plans.versions_job import upsert_latest_assessments
-    return upsert_latest_assessments(spark, tables.assessment_records(spark, data_dir))
+    return versions_job.upsert_latest_assessments(spark, tables.assessment_records(spark, data_dir))
 
 
 def current_permits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.cleaning import clean_permit_columns
-    from parcelwise.operators.versions import latest_per_key
-    current = latest_per_key(tables.permit_records(spark, data_dir), "permit_number")
-    return marts.permits_monthly(clean_permit_columns(current))
+    current = versions.latest_per_key(tables.permit_records(spark, data_dir), "permit_number")
+    return marts.permits_monthly(cleaning.clean_permit_columns(current))
 
 
 # --- sketches --------------------------------------------------------------------------
 
+
 def approx_median_value_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.sketches import approx_median_by
-    return approx_median_by(tables.property_rows(spark, data_dir), "neighborhood", "assessed_value")
+    return sketches.approx_median_by(tables.property_rows(spark, data_dir), "neighborhood", "assessed_value")
 
 
 def approx_distinct_accounts_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.sketches import approx_distinct_by
-    return approx_distinct_by(tables.property_rows(spark, data_dir), "neighborhood", "account_number")
+    return sketches.approx_distinct_by(tables.property_rows(spark, data_dir), "neighborhood", "account_number")
 
 
 def approx_permit_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.sketches import approx_quantiles
-    return approx_quantiles(tables.permit_rows(spark, data_dir), "project_value")
+    return sketches.approx_quantiles(tables.permit_rows(spark, data_dir), "project_value")
 
 
 # --- value model -----------------------------------------------------------------------
 
-def _valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.valuation import valuation_rows as rows_of
-    return rows_of(tables.property_features(spark, data_dir))
-
 
 def valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valuation_rows(spark, data_dir)
+    return valuation.valuation_rows(tables.property_features(spark, data_dir))
 
 
 def valuation_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.valuation import valuation_null_profile as profile
-    return profile(_valuation_rows(spark, data_dir))
+    return valuation.valuation_null_profile(valuation_rows(spark, data_dir))
 
 
 def modeling_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.valuation import modeling_sample as sample
-    return sample(_valuation_rows(spark, data_dir))
+    return valuation.modeling_sample(valuation_rows(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.valuation import modeling_sample as sample
-    from parcelwise.operators.valuation import train_test_split as split
-    return split(sample(_valuation_rows(spark, data_dir)).checkpoint()).select("property_id", "is_test")
+    sample = checkpointed(valuation.modeling_sample(valuation_rows(spark, data_dir)))
+    return valuation.train_test_split(sample).select("property_id", "is_test")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.sampling import stratified_sample as strat
-    return strat(_valuation_rows(spark, data_dir), "tax_class", "property_id", 5000).select("property_id", "tax_class")
+    rows = valuation_rows(spark, data_dir)
+    return sampling.stratified_sample(rows, "tax_class", "property_id", 5000).select("property_id", "tax_class")
 
 
 def valuation_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.valuation import feature_matrix
-    rows = _valuation_rows(spark, data_dir).checkpoint()
-    _, out = feature_matrix(rows)
+    _, out = valuation.feature_matrix(checkpointed(valuation_rows(spark, data_dir)))
     return out.select("property_id", "log_value", "features")
 
 
 def median_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.valuation import median_baseline_scores as scores
-    return scores(_valuation_rows(spark, data_dir).checkpoint())
+    return valuation.median_baseline_scores(checkpointed(valuation_rows(spark, data_dir)))
 
 
 def property_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.plans.valuation_job import run_value_model
-    return run_value_model(spark, data_dir).scorecard
+    return valuation_job.run_value_model(spark, data_dir).scorecard
 
 
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.plans.valuation_job import run_value_model
-    return run_value_model(spark, data_dir).predictions
+    return valuation_job.run_value_model(spark, data_dir).predictions
+
+
+def _model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation_job.run_value_model(spark, data_dir).report_rows()
+
+
+def value_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.residual_analysis(_model_predictions(spark, data_dir))
+
+
+def value_model_error_by_price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.error_by_price_bucket(reports.residual_analysis(_model_predictions(spark, data_dir)))
+
+
+def value_model_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.kpis_by_slice(_model_predictions(spark, data_dir))
 
 
 # --- clusters and forecasts ------------------------------------------------------------
 
+
 def clustering_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.clustering import clustering_features as feats
-    from parcelwise.plans.model_jobs import clusterable_rows
-    return feats(clusterable_rows(spark, data_dir))
+    return clustering.clustering_features(model_jobs.clusterable_rows(spark, data_dir))
 
 
 def rows_with_null_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.clustering import rows_with_null_features as report
-    from parcelwise.plans.model_jobs import clusterable_rows
-    return report(clusterable_rows(spark, data_dir))
+    return clustering.rows_with_null_features(model_jobs.clusterable_rows(spark, data_dir))
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.clustering import clustering_features as feats
-    from parcelwise.operators.clustering import kmeans_elbow as elbow
-    from parcelwise.plans.model_jobs import clusterable_rows
-    return elbow(feats(clusterable_rows(spark, data_dir)).cache())
+    return clustering.kmeans_elbow(clustering_features(spark, data_dir).cache())
 
 
 def neighbourhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.plans.model_jobs import cluster_neighbourhoods
-    return cluster_neighbourhoods(spark, data_dir)
+    return model_jobs.cluster_neighbourhoods(spark, data_dir)
 
 
 def cluster_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.plans.model_jobs import forecast_cluster_permits
-    return forecast_cluster_permits(spark, data_dir)
+    return model_jobs.forecast_cluster_permits(spark, data_dir)
 
 
 # --- streams ---------------------------------------------------------------------------
 
+
 def stream_permit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.config import run_folder
-    from parcelwise.sources.raw import table_path
-    from parcelwise.streaming.permit_ingest import ingest_permits
     root = run_folder(spark, "stream_permit_ingest")
-    return ingest_permits(spark, table_path(data_dir, "permit_records"), f"{root}/permits", f"{root}/checkpoint")
+    return permit_ingest.ingest_permits(
+        spark, table_path(data_dir, "permit_records"), f"{root}/permits", f"{root}/checkpoint")
 
 
 def stream_permits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.config import run_folder
-    from parcelwise.sources.raw import table_path
-    from parcelwise.streaming.monthly import stream_monthly
     root = run_folder(spark, "stream_permits_monthly")
-    return stream_monthly(spark, table_path(data_dir, "permit_records"), f"{root}/monthly", f"{root}/checkpoint")
+    return monthly.stream_monthly(
+        spark, table_path(data_dir, "permit_records"), f"{root}/monthly", f"{root}/checkpoint")
 
 
 def stream_assessment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.config import run_folder
-    from parcelwise.sources.raw import table_path
-    from parcelwise.streaming.assessment_upsert import upsert_assessments
     root = run_folder(spark, "stream_assessment_upsert")
-    return upsert_assessments(spark, table_path(data_dir, "assessment_records"), f"{root}/current", f"{root}/checkpoint")
+    return assessment_upsert.upsert_assessments(
+        spark, table_path(data_dir, "assessment_records"), f"{root}/current", f"{root}/checkpoint")
 
 
 # --- the whole chain -------------------------------------------------------------------
 
+
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_all_jobs(spark, data_dir)
-
-
-# --- further reports -------------------------------------------------------------------
-
-def permit_value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.permits_by_category(tables.permit_rows(spark, data_dir))
-
-
-def neighbourhood_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.neighbourhood_profile_mart(tables.rollup(spark, data_dir), tables.profiles(spark, data_dir))
-
-
-def _model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.plans.valuation_job import run_value_model
-    return run_value_model(spark, data_dir).report_rows()
-
-
-def value_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.reports import residual_analysis
-    return residual_analysis(_model_predictions(spark, data_dir))
-
-
-def value_model_error_by_price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.reports import error_by_price_bucket, residual_analysis
-    return error_by_price_bucket(residual_analysis(_model_predictions(spark, data_dir)))
-
-
-def value_model_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    from parcelwise.operators.reports import kpis_by_slice
-    return kpis_by_slice(_model_predictions(spark, data_dir))

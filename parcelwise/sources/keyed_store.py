@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from parcelwise.config import require_checkpoint_dir
+from parcelwise.lineage import checkpointed
 from parcelwise.operators.versions import latest_per_key
 from parcelwise.sources.storage import path_exists
 
@@ -42,7 +42,6 @@ def merge_into_store(spark: SparkSession, path: str, updates: DataFrame, keys: l
     stored and incoming rows (order of merges does not matter). ``mode="replace"`` lets an
     incoming row replace the stored row with the same key (null keys match null keys).
     """
-    require_checkpoint_dir(spark)
     schema = updates.schema
     incoming = updates.withColumn(BUCKET_COL, bucket_of(keys, buckets))
     touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
@@ -64,7 +63,7 @@ def merge_into_store(spark: SparkSession, path: str, updates: DataFrame, keys: l
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
     # The result is read from the partitions it replaces, so cut the lineage first.
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

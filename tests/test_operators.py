@@ -76,7 +76,7 @@ def test_standardize_population_deviation_and_constant(spark):
 
 def test_one_hot_unseen_is_all_zero(spark):
     df = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "x string")
-    got = [r[0] for r in df.select(features.one_hot("x", ["a", "b"])).collect()]
+    got = [r["h"] for r in features.one_hot(df, "x", ["a", "b"], "h").collect()]
     assert got == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0], [0.0, 0.0]]
 
 
