@@ -127,9 +127,14 @@ def fit_value_model(train: DataFrame, rounds: int = 300, depth: int = 6, rate: f
     return ValueModel(prep, model, exact_median(train, "log_value"))
 
 
-def training_partitions(train: DataFrame, rows_per_partition: int = 5_000) -> int:
+def training_partitions(train: DataFrame, rows_per_partition: int = 1_000) -> int:
     """Partitions for a bounded training set: enough to use the cores, few enough that each
-    task of MLlib's per-level aggregations has real work."""
+    task of MLlib's per-level aggregations has real work.
+
+    Every tree level is one aggregation job whose map tasks each send a full histogram, so
+    past the core count more partitions only add reduce work; below about a thousand rows
+    per task, launch costs outweigh the split.
+    """
     cores = train.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, train.count() // rows_per_partition))
 
