@@ -77,24 +77,39 @@ def exact_median(df: DataFrame, col: str) -> float | None:
     return exact_medians(df, [col])[col]
 
 
-def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, object]:
-    """Most frequent non-null value of each column; ties go to the smallest value."""
+def category_counts(df: DataFrame, cols: list[str]) -> dict[str, list[tuple[object, int]]]:
+    """Per column: ``(value, rows)`` for every distinct non-null value, in ascending value order.
+
+    One grouped count per column, combined map-side; only one row per distinct value
+    reaches the driver, so this is for columns of bounded cardinality (codes, ids, wards).
+    """
     out = {}
     for c in cols:
-        row = (
-            df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), F.col(c).asc()).first()
-        )
-        out[c] = None if row is None else row[c]
+        rows = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).orderBy(c).collect()
+        out[c] = [(r[c], r["n"]) for r in rows]
     return out
 
 
+def modes_from_counts(counts: dict[str, list[tuple[object, int]]]) -> dict[str, object]:
+    """Most frequent value per column; ties go to the smallest value. None for no values."""
+    out = {}
+    for c, pairs in counts.items():
+        best = None
+        for value, n in pairs:
+            if best is None or n > best[1]:
+                best = (value, n)
+        out[c] = None if best is None else best[0]
+    return out
+
+
+def fit_modes(df: DataFrame, cols: list[str]) -> dict[str, object]:
+    """Most frequent non-null value of each column; ties go to the smallest value."""
+    return modes_from_counts(category_counts(df, cols))
+
+
 def fit_categories(df: DataFrame, cols: list[str]) -> dict[str, list]:
     """Distinct non-null values of each column in ascending order (text by bytes, numbers numerically)."""
-    return {
-        c: [r[c] for r in df.select(c).filter(F.col(c).isNotNull()).distinct().orderBy(c).collect()]
-        for c in cols
-    }
+    return {c: [v for v, _ in pairs] for c, pairs in category_counts(df, cols).items()}
 
 
 def fill_values(df: DataFrame, values: dict[str, object], suffix: str = "") -> DataFrame:
@@ -148,13 +163,19 @@ def category_index(value: Column | str, categories: list) -> Column:
 def one_hot_from_index(index: Column | str, size: int) -> Column:
     """0/1 indicators of length ``size`` with a 1 at the 1-based ``index`` (none when it is 0).
 
-    Written as one array of comparisons, which whole-stage code generation compiles;
-    ``index`` should be a plain column, since each comparison reads it.
+    Built as zeros before the position, a one, and zeros after it, which is a few array
+    copies per row instead of one comparison per indicator.
     """
     index = F.col(index) if isinstance(index, str) else index
     if size == 0:
         return F.array().cast("array<double>")
-    return F.array(*[(index == F.lit(k)).cast("double") for k in range(1, size + 1)])
+    zeros = F.array_repeat(F.lit(0.0), F.lit(size))
+    hot = F.concat(
+        F.array_repeat(F.lit(0.0), index - F.lit(1)),
+        F.array(F.lit(1.0)),
+        F.array_repeat(F.lit(0.0), F.lit(size) - index),
+    )
+    return F.when(index == F.lit(0), zeros).otherwise(hot)
 
 
 def one_hot(df: DataFrame, col: str, categories: list, out: str) -> DataFrame:
@@ -177,8 +198,10 @@ class FeatureMatrix:
     @classmethod
     def fit(cls, df: DataFrame, numeric: list[str], categorical: list[str]) -> "FeatureMatrix":
         medians = require_fitted(exact_medians(df, numeric), "median imputation")
-        modes = require_fitted(fit_modes(df, categorical), "mode imputation")
-        return cls(numeric, categorical, medians, modes, fit_categories(df, categorical))
+        counts = category_counts(df, categorical)
+        modes = require_fitted(modes_from_counts(counts), "mode imputation")
+        categories = {c: [v for v, _ in pairs] for c, pairs in counts.items()}
+        return cls(numeric, categorical, medians, modes, categories)
 
     @property
     def size(self) -> int:

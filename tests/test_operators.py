@@ -159,3 +159,13 @@ def test_kpis_by_slice_grouping_bits(spark):
     assert len(total) == 1 and total[0]["n_test"] == 2
     by_tax = [r for r in got if r["grouping_id"] == 5]
     assert sorted((r["tax_class"] or "") for r in by_tax) == ["", "R"]
+
+
+def test_one_hot_from_index_edges(spark):
+    df = spark.createDataFrame([(1,), (3,), (0,), (2,)], "i int")
+    got = [r["h"] for r in df.select(features.one_hot_from_index("i", 3).alias("h")).collect()]
+    assert got == [[1.0, 0.0, 0.0], [0.0, 0.0, 1.0], [0.0, 0.0, 0.0], [0.0, 1.0, 0.0]]
+    single = [r["h"] for r in df.filter("i <= 1").select(features.one_hot_from_index("i", 1).alias("h")).collect()]
+    assert sorted(single) == [[0.0], [1.0]]
+    empty = df.select(features.one_hot_from_index("i", 0).alias("h")).first()["h"]
+    assert empty == []
