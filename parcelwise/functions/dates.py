@@ -8,32 +8,30 @@ from pyspark.sql import functions as F
 from parcelwise.functions.text import strip_space
 
 # Accepted issue-date forms: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss and yyyy/M/d (one- or
-# two-digit month and day). Groups: 1 year, 2-3 dashed month/day, 4-6 time, 7-8 slashed.
+# two-digit month and day).
 ISSUE_DATE_PATTERN = (
     r"^([0-9]{4})(?:-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-5][0-9]):([0-5][0-9]))?"
     r"|/([0-9]{1,2})/([0-9]{1,2}))$"
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, ISSUE_DATE_PATTERN, idx), F.lit(""))
-
-
 def parse_issue_date(c: Column | str) -> Column:
     """Issue-date text to TIMESTAMP_NTZ; other text, impossible dates and null give null.
 
-    The form is checked with a pattern and the parts go through
-    ``try_make_timestamp_ntz``, so the result never depends on the session time zone and
-    impossible dates such as ``2021-02-30`` come back null.
+    The form is checked with one pattern match. Accepted text holds only digits and the
+    separators ``-``, ``/``, space and ``:``, so turning every separator into ``-`` and
+    splitting on it yields year, month, day and the optional time parts in order. The
+    parts go through ``try_make_timestamp_ntz``, so the result never depends on the
+    session time zone and impossible dates such as ``2021-02-30`` come back null.
     """
     text = strip_space(F.col(c) if isinstance(c, str) else c)
-    year = _group(text, 1).cast("int")
-    month = F.coalesce(_group(text, 2), _group(text, 7)).cast("int")
-    day = F.coalesce(_group(text, 3), _group(text, 8)).cast("int")
-    hour = F.coalesce(_group(text, 4).cast("int"), F.lit(0))
-    minute = F.coalesce(_group(text, 5).cast("int"), F.lit(0))
-    second = F.coalesce(_group(text, 6).cast("int"), F.lit(0))
-    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    parts = F.split(F.translate(text, "/ :", "---"), "-")
+
+    def part(i: int, default: int | None = None) -> Column:
+        value = F.try_element_at(parts, F.lit(i)).try_cast("int")
+        return value if default is None else F.coalesce(value, F.lit(default))
+
+    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0), part(6, 0))
     return F.when(text.rlike(ISSUE_DATE_PATTERN), stamp)
 
 
