@@ -31,8 +31,11 @@ def parse_issue_date(c: Column | str) -> Column:
         value = F.try_element_at(parts, F.lit(i)).try_cast("int")
         return value if default is None else F.coalesce(value, F.lit(default))
 
-    stamp = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4, 0), part(5, 0), part(6, 0))
-    return F.when(text.rlike(ISSUE_DATE_PATTERN), stamp)
+    # Only the year waits on the pattern check; a null year makes the result null. The
+    # other parts are unconditional (none can fail), so Spark evaluates the shared split
+    # once per row instead of once per part.
+    year = F.when(text.rlike(ISSUE_DATE_PATTERN), part(1))
+    return F.try_make_timestamp_ntz(year, part(2), part(3), part(4, 0), part(5, 0), part(6, 0))
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:
