@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwise.lineage import checkpointed
 from parcelwise.llm import textbytes as tb
+from parcelwise.llm.stored import stored
 
 LENGTH = 400
 GRAM = 100
@@ -161,9 +161,9 @@ def _ranked(rows: DataFrame, rank: str, *kept: str) -> DataFrame:
 
     Only ranks with several wholes are of further use as partners, see ``_open``.
     """
-    return checkpointed(rows.groupBy(rank, "whole").agg(
+    return stored(rows.groupBy(rank, "whole").agg(
         ((F.count("*") > 1) | F.bool_or("shared")).alias("shared"), *(F.first(c).alias(c) for c in kept)
-    ))
+    ), f"ranked_{rank}")
 
 
 def _open(classes: DataFrame, rank: str) -> DataFrame:
@@ -180,8 +180,8 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     place = ["text_key", "low", "high"]
     long_texts = texts.filter(F.octet_length("text") >= LENGTH)
     runs = long_texts.select("text_key", "text").mapInArrow(_runs, RUNS)
-    shared_grams = runs.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    runs = checkpointed(runs.join(shared_grams, "gram").withColumn("shared", F.lit(False)))
+    shared_grams = stored(runs.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), "shared_grams")
+    runs = stored(runs.join(shared_grams, "gram").withColumn("shared", F.lit(False)), "runs")
     run_classes = _ranked(runs, "gram", "sample", *place)
     whole_runs = runs.join(run_classes.filter("shared").select("gram", "whole"), ["gram", "whole"]).select(place)
 
@@ -190,9 +190,10 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     )
     # Of equal texts one is enough.
     home = long_texts.groupBy("text_key").agg(F.min("doc_id").alias("home"))
-    blocks = checkpointed(
+    blocks = stored(
         long_texts.join(open_runs.join(home, "text_key"), "text_key").filter(F.col("doc_id").eqNullSafe(F.col("home")))
-        .select("text_key", "text", "runs").mapInArrow(_blocks, BLOCKS)
+        .select("text_key", "text", "runs").mapInArrow(_blocks, BLOCKS),
+        "blocks",
     )
     block_classes = _ranked(blocks, "core", "strings", *place)
     whole_blocks = blocks.filter("not shared").join(
@@ -202,7 +203,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     starts = _open(block_classes, "core").select(
         "core", "shared", "text_key", "low", F.posexplode("strings").alias("at", "string")
     ).withColumn("low", F.col("low") + F.col("at"))
-    starts = checkpointed(starts.select("core", "string", "shared", "text_key", "low"))
+    starts = stored(starts.select("core", "string", "shared", "text_key", "low"), "starts")
     strings = starts.groupBy("core", "string").agg(F.count("*").alias("n"))
     single = starts.filter("not shared").join(strings.filter("n > 1").select("core", "string"), ["core", "string"])
     return whole_runs.unionByName(whole_blocks).unionByName(single.select("text_key", "low", F.col("low").alias("high")))
