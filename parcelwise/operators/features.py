@@ -3,11 +3,12 @@
 Statistics are fitted with aggregates (one pass for all columns) and applied as literals
 in a projection, so applying a fitted transform never shuffles. The exact median avoids
 gathering every distinct value on one task: an approximate quantile sketch brackets the
-middle ranks, and only the thin slice between the brackets is ranked exactly.
+middle ranks, and only the distinct values in the thin slice between are ranked exactly.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 
 # Relative rank accuracy of the quantile sketch that brackets the median.
 SKETCH_ACCURACY = 100_000
-# Most values ranked exactly inside the bracket before falling back to Spark's exact median.
-MAX_BRACKET_ROWS = 2_000_000
 
 
 def _middle_ranks(n: int) -> tuple[int, int]:
@@ -59,15 +58,15 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
         lo, hi = first[f"q_{c}"]
         below, inside = second[f"b_{c}"], second[f"w_{c}"]
         r1, r2 = _middle_ranks(n)
-        if below < r1 and r2 <= below + inside and inside <= MAX_BRACKET_ROWS:
-            ranked = (
+        if below < r1 and r2 <= below + inside:
+            counted = (
                 df.select(F.col(c).alias("v")).filter(F.col("v").between(F.lit(lo), F.lit(hi)))
-                .withColumn("r", F.row_number().over(Window.orderBy("v")) + F.lit(below))
-                .filter(F.col("r").isin(r1, r2))
-                .select("v").collect()
+                .groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("upto", F.sum("n").over(Window.orderBy("v")) + F.lit(below))
             )
-            values = [row["v"] for row in ranked]
-            out[c] = float(sum(values) / len(values)) if len(values) == 2 else float(values[0])
+            holds = [(F.col("upto") >= r) & (F.col("upto") - F.col("n") < r) for r in (r1, r2)]
+            middle = counted.agg(*[F.max(F.when(h, F.col("v"))) for h in holds]).first()
+            out[c] = (float(middle[0]) + float(middle[1])) / 2
         else:
             out[c] = df.agg(F.median(c)).first()[0]
     return out
@@ -222,3 +221,9 @@ class FeatureMatrix:
         blocks = [one_hot_from_index(idx[c], len(self.categories[c])) for c in self.categorical]
         return indexed.withColumn(out, F.concat(nums, *blocks)).drop(*idx.values())
 
+    def to_json(self) -> str:
+        return json.dumps({k: getattr(self, k) for k in ("numeric", "categorical", "medians", "modes", "categories")})
+
+    @classmethod
+    def from_json(cls, text: str) -> "FeatureMatrix":
+        return cls(**json.loads(text))

@@ -70,7 +70,7 @@ def neighbourhood_monthly(monthly: DataFrame, by_neighbourhood: DataFrame) -> Da
     without a match get null property figures. Names with properties but no permits
     have no row.
     """
-    figures = broadcast_if_small(by_neighbourhood.select("neighborhood", "n_properties", "avg_assessed_value"))
+    figures = by_neighbourhood.select("neighborhood", "n_properties", "avg_assessed_value")
     return monthly.join(figures, "neighborhood", "left").select(
         *MONTH_KEYS, "permits_count", "total_construction_value", "avg_construction_value",
         "n_properties", "avg_assessed_value",

@@ -7,11 +7,13 @@ per-neighbourhood table and a hash filter.
 
 from __future__ import annotations
 
+import json
+
 import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions.transforms import back_transform
@@ -20,6 +22,7 @@ from parcelwise.operators.evaluation import regression_metrics
 from parcelwise.operators.features import FeatureMatrix, exact_median
 from parcelwise.operators.marts import PERMIT_FEATURE_COLUMNS, PROPERTY_FEATURES_SQL
 from parcelwise.operators.quality import null_profile
+from parcelwise.sources.storage import path_exists, publish_text, read_text
 
 NUMERIC_FEATURES = ["latitude", "longitude", *PERMIT_FEATURE_COLUMNS]
 CATEGORICAL_FEATURES = ["tax_class", "garage", "ward", "neighborhood_id"]
@@ -27,6 +30,7 @@ VALUE_BOUNDS = (0.0, 50_000_000.0)
 SAMPLE_CAP = 120_000
 TEST_FRACTION = 0.2
 SEED = 42
+MAX_TRAINING_PARTITIONS = 8
 
 # Columns of the modeling sample, in order.
 SAMPLE_COLUMNS = [
@@ -114,6 +118,21 @@ class ValueModel:
         )
 
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees, then the preparation they need; only a whole model can be loaded."""
+        self.model.write().overwrite().save(f"{path}/trees")
+        publish_text(spark, f"{path}/preparation.json", json.dumps({"prep": self.prep.to_json(), "baseline": self.baseline}))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return path_exists(spark, f"{path}/preparation.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ValueModel":
+        saved = json.loads(read_text(spark, f"{path}/preparation.json"))
+        return cls(FeatureMatrix.from_json(saved["prep"]), GBTRegressionModel.load(f"{path}/trees"), saved["baseline"])
+
+
 def fit_value_model(train: DataFrame, rounds: int = 300, depth: int = 6, rate: float = 0.06,
                     seed: int = SEED) -> ValueModel:
     """Fit medians, modes, categories and the boosted trees on the training rows only."""
@@ -132,11 +151,11 @@ def training_partitions(train: DataFrame, rows_per_partition: int = 1_000) -> in
     task of MLlib's per-level aggregations has real work.
 
     Every tree level is one aggregation job whose map tasks each send a full histogram, so
-    past the core count more partitions only add reduce work; below about a thousand rows
-    per task, launch costs outweigh the split.
+    many partitions only add reduce work; below about a thousand rows per task, launch
+    costs outweigh the split. The number follows from the rows alone, so that clusters of
+    any size fit the same trees.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, train.count() // rows_per_partition))
+    return max(1, min(MAX_TRAINING_PARTITIONS, train.count() // rows_per_partition))
 
 
 def model_scorecard(scored: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from parcelwise.operators import (
 )
 from parcelwise.plans import jobs, model_jobs, tables, valuation_job, versions_job
 from parcelwise.sources import inventory
+from parcelwise.sources.catalog import replace_table
 from parcelwise.sources.raw import table_path
 from parcelwise.streaming import assessment_upsert, monthly, permit_ingest
 
@@ -52,11 +53,11 @@ def raw_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permit_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.permit_parse_failures(tables.permit_records(spark, data_dir))
+    return replace_table(spark, quality.permit_parse_failures(tables.permit_records(spark, data_dir)), "permit_parse_failures")
 
 
 def property_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.property_parse_failures(tables.assessment_records(spark, data_dir))
+    return replace_table(spark, quality.property_parse_failures(tables.assessment_records(spark, data_dir)), "property_parse_failures")
 
 
 # --- the mart --------------------------------------------------------------------------
@@ -217,19 +218,20 @@ def valuation_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation.median_baseline_scores(checkpointed(valuation_rows(spark, data_dir)))
+    rows = valuation.valuation_rows(tables.property_rows(spark, data_dir))
+    return valuation.median_baseline_scores(checkpointed(rows.select("log_value")))
 
 
 def property_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation_job.run_value_model(spark, data_dir).scorecard
+    return valuation_job.run_value_model(spark, tables.property_features(spark, data_dir)).scorecard
 
 
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation_job.run_value_model(spark, data_dir).predictions
+    return valuation_job.run_value_model(spark, tables.property_features(spark, data_dir)).predictions
 
 
 def _model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation_job.run_value_model(spark, data_dir).report_rows()
+    return valuation_job.run_value_model(spark, tables.property_features(spark, data_dir)).report_rows()
 
 
 def value_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,23 +250,24 @@ def value_model_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustering_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.clustering_features(model_jobs.clusterable_rows(spark, data_dir))
+    return clustering.clustering_features(model_jobs.clusterable_rows(tables.mart(spark, data_dir)))
 
 
 def rows_with_null_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.rows_with_null_features(model_jobs.clusterable_rows(spark, data_dir))
+    return clustering.rows_with_null_features(model_jobs.clusterable_rows(tables.mart(spark, data_dir)))
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clustering.kmeans_elbow(clustering_features(spark, data_dir).cache())
+    return clustering.kmeans_elbow(clustering_features(spark, data_dir))
 
 
 def neighbourhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_jobs.cluster_neighbourhoods(spark, data_dir)
+    return model_jobs.cluster_neighbourhoods(spark, tables.mart(spark, data_dir))
 
 
 def cluster_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_jobs.forecast_cluster_permits(spark, data_dir)
+    mart = checkpointed(tables.mart(spark, data_dir))
+    return model_jobs.forecast_cluster_permits(spark, mart, model_jobs.cluster_neighbourhoods(spark, mart))
 
 
 # --- streams ---------------------------------------------------------------------------

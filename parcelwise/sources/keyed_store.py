@@ -1,72 +1,83 @@
-"""A Parquet table kept current by key, rewritten one hash bucket at a time.
+"""A Parquet table kept current by key, one hash bucket at a time.
 
-Rows are partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``. A merge reads only
-the buckets its updates touch (partition pruning), resolves them with the stored rows,
-and replaces just those partitions (dynamic partition overwrite). Merges are idempotent:
-applying the same updates again leaves the same table, so a replayed batch after a
-restart changes nothing.
+Rows are dealt to buckets by the hash of their key. A merge reads only the buckets that its
+updates touch and writes their new content to a folder of its own. A small version file
+then names the folder of every bucket. It appears in one step, so a reader sees a merge
+whole or not at all, and a merge that breaks off changes nothing. Applying the same updates
+again leaves the same rows. Folders that no version names any more are left in place.
 """
 
 from __future__ import annotations
 
+import json
+import math
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from parcelwise.lineage import checkpointed
 from parcelwise.operators.versions import latest_per_key
-from parcelwise.sources.storage import path_exists
+from parcelwise.sources.storage import list_files, publish_text, read_text
 
 BUCKET_COL = "_bucket"
-DEFAULT_BUCKETS = 64
+# A new store gets one bucket for this many rows of its first batch.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _current(spark: SparkSession, path: str) -> dict | None:
+    """The newest version: its number, the bucket count and each bucket's folder."""
+    names = list_files(spark, f"{path}/versions", ".json")
+    return json.loads(read_text(spark, f"{path}/versions/{names[-1]}")) if names else None
+
+
+def _read(spark: SparkSession, folders: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored rows (without the bucket column); empty when nothing was stored yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = StructType([*schema.fields, StructField(BUCKET_COL, IntegerType(), True)])
-    return spark.read.schema(full).parquet(path).drop(BUCKET_COL)
+    """The stored rows as of the newest version; empty when nothing was stored yet."""
+    version = _current(spark, path)
+    return _read(spark, sorted(version["folders"].values()) if version else [], schema)
 
 
 def merge_into_store(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                     mode: str = "latest", order_col: str = "received_at",
-                     buckets: int = DEFAULT_BUCKETS) -> None:
+                     mode: str = "latest", order_col: str = "received_at") -> None:
     """Merge ``updates`` into the store at ``path``.
 
     ``mode="latest"`` keeps, per key, the row with the greatest ``order_col`` among the
     stored and incoming rows (order of merges does not matter). ``mode="replace"`` lets an
     incoming row replace the stored row with the same key (null keys match null keys).
     """
-    schema = updates.schema
-    incoming = updates.withColumn(BUCKET_COL, bucket_of(keys, buckets))
-    touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, path):
-        full = StructType([*schema.fields, StructField(BUCKET_COL, IntegerType(), True)])
-        stored = spark.read.schema(full).parquet(path).filter(F.col(BUCKET_COL).isin(touched))
-    else:
-        stored = spark.createDataFrame([], incoming.schema)
-    if mode == "latest":
-        merged = latest_per_key(stored.unionByName(incoming), keys, order_col)
-    elif mode == "replace":
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & stored[k].eqNullSafe(incoming[k])
-        kept = stored.join(incoming.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
+    if mode not in ("latest", "replace"):
         raise ValueError(f"unknown merge mode {mode!r}")
-    # The result is read from the partitions it replaces, so cut the lineage first.
-    merged = checkpointed(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COL)
-        .parquet(path)
-    )
+    schema = updates.schema
+    updates = updates.persist()
+    try:
+        version = _current(spark, path)
+        if version is None:
+            version = {"number": 0, "buckets": max(1, math.ceil(updates.count() / ROWS_PER_BUCKET)), "folders": {}}
+        folders, buckets = version["folders"], version["buckets"]
+        # One bucket for each task at most comes back, never keys.
+        touched = [str(r[0]) for r in updates.select(bucket_of(keys, buckets)).distinct().collect()]
+        if not touched:
+            return
+        stored = _read(spark, [folders[b] for b in touched if b in folders], schema)
+        if mode == "latest":
+            merged = latest_per_key(stored.unionByName(updates), keys, order_col)
+        else:
+            same_key = F.lit(True)
+            for k in keys:
+                same_key = same_key & stored[k].eqNullSafe(updates[k])
+            merged = stored.join(updates.select(*keys), same_key, "left_anti").unionByName(updates)
+        folder = f"{path}/data/{uuid.uuid4().hex}"
+        merged.withColumn(BUCKET_COL, bucket_of(keys, buckets)).write.partitionBy(BUCKET_COL).parquet(folder)
+    finally:
+        updates.unpersist()
+    number = version["number"] + 1
+    following = {"number": number, "buckets": buckets, "folders": folders | {b: f"{folder}/{BUCKET_COL}={b}" for b in touched}}
+    publish_text(spark, f"{path}/versions/{number:012d}.json", json.dumps(following))

@@ -52,12 +52,12 @@ def scan_csv(
     folder: str,
     glob: str = "*.csv",
     schema: StructType | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read every CSV file in ``folder`` that matches ``glob``, as text, with a header.
 
-    Quotes are escaped by doubling and quoted line breaks are kept (``multiLine``, which
-    makes each file one split; turn it off for large single-line files). Short rows are
+    Quotes are escaped by doubling. ``multi_line`` keeps line breaks inside quotes, and then
+    each file is read by one task; without it large files are split. Short rows are
     padded with nulls. Tokens that mean "missing" in common CSV exports are nulled.
     """
     reader = (

@@ -1,4 +1,4 @@
-"""The monthly permit aggregate, and the mart built on it, kept current as records arrive.
+"""The monthly permit aggregate kept current as records arrive.
 
 A stateful streaming aggregation holds the additive figures of every (neighbourhood,
 year, month) group, so a record that arrives years late updates its own old month. No
@@ -11,7 +11,6 @@ the values are absolute, replaying a batch after a restart writes the same rows
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from parcelwise import schemas
@@ -28,50 +27,17 @@ MONTHLY_SCHEMA = StructType([
 MART_SCHEMA = StructType([
     *MONTHLY_SCHEMA.fields, StructField("n_properties", LongType()), StructField("avg_assessed_value", DoubleType()),
 ])
-APPLIED_SCHEMA = StructType([StructField("source_file", StringType()), StructField("applied_at", LongType())])
 
 
 def stream_monthly(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   property_figures: DataFrame | None = None, applied_log: str | None = None,
-                   max_files_per_trigger: int | None = None, available_now: bool = True,
-                   buckets: int = 16) -> DataFrame:
-    """Keep the monthly aggregate (or, with ``property_figures``, the mart) at ``store`` current.
-
-    ``property_figures`` has one row per neighbourhood (``n_properties``,
-    ``avg_assessed_value``); it is cached once and joined to the changed rows of each
-    batch. With ``applied_log``, the source files each batch applied are recorded there.
-    """
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+    """Keep the monthly aggregate at ``store`` current and return it."""
     arrivals = read_arrivals(spark, source, schemas.RAW_PERMITS, max_files_per_trigger)
     parts = monthly_parts(clean_permit_columns(arrivals))
-    figures = None
-    if property_figures is not None:
-        figures = F.broadcast(property_figures.select("neighborhood", "n_properties", "avg_assessed_value").cache())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = finish_monthly(batch)
-        if figures is not None:
-            rows = rows.join(figures, "neighborhood", "left")
-        merge_into_store(batch.sparkSession, store, rows, MONTH_KEYS, mode="replace", buckets=buckets)
+        merge_into_store(batch.sparkSession, store, finish_monthly(batch), MONTH_KEYS, mode="replace")
 
     writer = parts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     run(writer, available_now)
-    if applied_log is not None:
-        record_applied_files(spark, source, applied_log, checkpoint.rstrip("/") + "-applied",
-                             max_files_per_trigger, available_now)
-    return read_store(spark, store, MART_SCHEMA if figures is not None else MONTHLY_SCHEMA)
-
-
-def record_applied_files(spark: SparkSession, source: str, applied_log: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
-    """A companion stream recording each applied ``source_file`` with the batch that applied it."""
-    arrivals = read_arrivals(spark, source, schemas.RAW_PERMITS, max_files_per_trigger)
-
-    def log(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("source_file").distinct().withColumn("applied_at", F.lit(batch_id).cast("long"))
-        merge_into_store(batch.sparkSession, applied_log, files, ["source_file"], mode="replace", buckets=1)
-
-    run(arrivals.writeStream.foreachBatch(log).option("checkpointLocation", checkpoint), available_now)
-
-
-def applied_files(spark: SparkSession, applied_log: str) -> DataFrame:
-    return read_store(spark, applied_log, APPLIED_SCHEMA)
+    return read_store(spark, store, MONTHLY_SCHEMA)

@@ -3,12 +3,16 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of, same_value
 from parcelwise.operators.versions import latest_per_key
 from parcelwise.plans import tables
-from parcelwise.plans.refresh import MartLocations, applied, refresh_mart
+from parcelwise.operators.marts import neighbourhood_monthly, permits_monthly, properties_by_neighbourhood
+from parcelwise.operators.cleaning import clean_permit_columns
+from parcelwise.plans.refresh import MartLocations, applied_files, refresh_mart
+from parcelwise.sources import keyed_store
 from parcelwise.streaming.assessment_upsert import upsert_assessments
 from parcelwise.streaming.monthly import stream_monthly
 from parcelwise.streaming.permit_ingest import ingest_permits
@@ -51,7 +55,6 @@ def test_monthly_stream_counts_late_records_once(spark, small_dir):
         land(records.filter(F.col("source_file").isin(chunk)), landing)
         out = stream_monthly(spark, landing, os.path.join(work, "store"), os.path.join(work, "ckpt"),
                              max_files_per_trigger=7)
-    from parcelwise.operators.marts import permits_monthly
     assert same(out, permits_monthly(tables.permit_rows(spark, small_dir)))
 
 
@@ -68,17 +71,62 @@ def test_assessment_upsert_replay_changes_nothing(spark, small_dir):
     assert again.exceptAll(expected).isEmpty()
 
 
-def test_incremental_refresh_matches_full_mart_and_skips_applied_files(spark, small_dir):
+def test_refresh_equals_a_full_build_after_each_file(spark, small_dir):
     work = tempfile.mkdtemp(prefix="refresh-")
-    landing = os.path.join(work, "landing")
-    records = tables.permit_records(spark, small_dir)
-    props = tables.property_rows(spark, small_dir)
+    landing, where = os.path.join(work, "landing"), MartLocations(os.path.join(work, "state"))
+    records, props = tables.permit_records(spark, small_dir), tables.property_rows(spark, small_dir)
+    files = sorted(r[0] for r in records.select("source_file").distinct().collect())[-4:]
+    figures = properties_by_neighbourhood(props)
+    for n, name in enumerate(files, 1):
+        land(records.filter(F.col("source_file") == name), landing)
+        stored = refresh_mart(spark, landing, where, props)
+        so_far = clean_permit_columns(records.filter(F.col("source_file").isin(files[:n])))
+        assert same(stored, neighbourhood_monthly(permits_monthly(so_far), figures))
+    assert applied_files(spark, where) == files
+    # The same source file lands again elsewhere: it was applied, so nothing changes.
+    records.filter(F.col("source_file") == files[0]).write.parquet(os.path.join(landing, "_file=again"))
+    assert same(refresh_mart(spark, landing, where, props), stored)
+
+
+def test_refresh_repeats_a_file_that_broke_off(spark, small_dir, monkeypatch):
+    work = tempfile.mkdtemp(prefix="refresh-")
+    landing, where = os.path.join(work, "landing"), MartLocations(os.path.join(work, "state"))
+    records, props = tables.permit_records(spark, small_dir), tables.property_rows(spark, small_dir)
     newest = records.agg(F.max("source_file")).first()[0]
-    where = MartLocations(os.path.join(work, "state"))
-    land(records.filter(F.col("source_file") != newest), landing)
-    refresh_mart(spark, landing, where, props, files_per_batch=None)
     land(records.filter(F.col("source_file") == newest), landing)
-    refresh_mart(spark, landing, where, props)
-    again = refresh_mart(spark, landing, where, props)
-    assert same(again, tables.mart(spark, small_dir))
-    assert applied(spark, where).count() == records.select("source_file").distinct().count()
+
+    def fail(*_):
+        raise OSError("the machine went away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr("parcelwise.plans.refresh.publish_text", fail)
+        with pytest.raises(OSError):
+            refresh_mart(spark, landing, where, props)
+    rows = clean_permit_columns(records.filter(F.col("source_file") == newest))
+    assert same(refresh_mart(spark, landing, where, props), neighbourhood_monthly(permits_monthly(rows), properties_by_neighbourhood(props)))
+
+
+def test_store_survives_a_merge_that_broke_off(spark, small_dir, monkeypatch):
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "permits")
+    records = tables.permit_records(spark, small_dir)
+    late, early = (records.filter(F.pmod(F.xxhash64("source_file"), F.lit(2)) == i) for i in (0, 1))
+    monkeypatch.setattr(keyed_store, "ROWS_PER_BUCKET", 200)
+    merge = lambda rows: keyed_store.merge_into_store(spark, store, rows, ["permit_number"])
+    merge(late)
+    before = keyed_store.read_store(spark, store, records.schema)
+    n = before.count()
+
+    def fail(*_):
+        raise OSError("the machine went away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(keyed_store, "publish_text", fail)
+        with pytest.raises(OSError):
+            merge(early)
+    assert keyed_store.read_store(spark, store, records.schema).count() == n
+    merge(early)
+    merge(late)
+    expected = latest_per_key(records, "permit_number")
+    final = keyed_store.read_store(spark, store, records.schema)
+    assert final.count() == expected.count() and final.exceptAll(expected).isEmpty()
+    assert before.count() == n  # readers of an older version are not disturbed
