@@ -20,6 +20,7 @@ from parcelwise.operators import (
     reports,
     sampling,
     sketches,
+    trends,
     valuation,
     versions,
 )
@@ -108,6 +109,15 @@ def neighbourhood_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.neighbourhood_profile_mart(tables.rollup(spark, data_dir), tables.profiles(spark, data_dir))
 
 
+def neighbourhood_permit_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.neighbourhood_permit_trends(checkpointed(marts.permits_monthly(tables.permit_rows(spark, data_dir))))
+
+
+def permit_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = tables.permit_records(spark, data_dir)
+    return trends.permit_lead_time(cleaning.clean_permit_columns(records, keep=("source_file", "received_at")))
+
+
 # --- load checks -----------------------------------------------------------------------
 
 

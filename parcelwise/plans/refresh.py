@@ -1,86 +1,54 @@
 """Incremental refresh of the stored mart as monthly permit files land.
 
-Each source file's additive monthly figures are kept on their own. A file changes only the
-mart rows of the months it has records for, and these are summed again over all files, so a
-refresh that broke off can be repeated without counting anything twice.
+The store keeps additive monthly figures, so a file changes only the months it has records
+for. The new figures and the name of the file that brought them are published in one step:
+a refresh that broke off can be repeated, and no file counts twice.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from parcelwise import schemas
-from parcelwise.lineage import checkpointed
 from parcelwise.operators.cleaning import clean_permit_columns
-from parcelwise.operators.marts import MONTH_KEYS, finish_monthly, monthly_parts, properties_by_neighbourhood
-from parcelwise.sources.keyed_store import merge_into_store, read_store
-from parcelwise.sources.storage import list_files, publish_text
-from parcelwise.streaming.monthly import MART_SCHEMA
+from parcelwise.operators.marts import (
+    MONTH_KEYS, finish_monthly, monthly_parts, neighbourhood_monthly, properties_by_neighbourhood,
+)
+from parcelwise.sources.keyed_store import applied_batches, merge_into_store, read_store
 
-PARTS = ["permits_count", "total_construction_value", "valued_count", "value_sum"]
+PARTS_SCHEMA = StructType([
+    StructField("neighborhood", StringType()), StructField("year", LongType()), StructField("month_number", LongType()),
+    StructField("permits_count", LongType()), StructField("total_construction_value", DoubleType()),
+    StructField("valued_count", LongType()), StructField("value_sum", DoubleType()),
+])
 
 
-@dataclass
-class MartLocations:
-    """Where an incrementally kept mart lives: its rows, each file's figures and the applied files."""
+def apply_file(spark: SparkSession, records: DataFrame, source_file: str, store: str) -> None:
+    """Add the permit ``records`` of one source file to the months they belong to, once."""
+    month = F.coalesce(F.col("year") * 100 + F.col("month_number"), F.lit(-1))
+    parts = monthly_parts(clean_permit_columns(records))
+    merge_into_store(spark, store, parts, MONTH_KEYS, mode="add", bucket=month, batch_name=source_file)
 
-    root: str
 
-    @property
-    def store(self) -> str:
-        return f"{self.root}/mart"
-
-    @property
-    def parts(self) -> str:
-        return f"{self.root}/parts"
-
-    @property
-    def applied(self) -> str:
-        return f"{self.root}/applied_files"
-
-
-def applied_files(spark: SparkSession, locations: MartLocations) -> list[str]:
-    """Source files applied so far, in name order."""
-    return sorted(unquote(name.removesuffix(".txt")) for name in list_files(spark, locations.applied, ".txt"))
-
-
-def apply_file(spark: SparkSession, records: DataFrame, source_file: str, locations: MartLocations, figures: DataFrame) -> None:
-    """Bring the mart up to date with the permit ``records`` of one source file."""
-    name = quote(source_file, safe="")
-    own_path = f"{locations.parts}/{name}"
-    monthly_parts(clean_permit_columns(records)).write.mode("overwrite").parquet(own_path)
-    own = spark.read.parquet(own_path)
-    earlier = [f"{locations.parts}/{quote(other, safe='')}" for other in applied_files(spark, locations)]
-    touched = own.select(*[F.col(k).alias(f"_{k}") for k in MONTH_KEYS])
-    same_month = F.lit(True)
-    for k in MONTH_KEYS:
-        same_month = same_month & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    parts = spark.read.schema(own.schema).parquet(own_path, *earlier).join(touched, same_month, "left_semi")
-    months = finish_monthly(parts.groupBy(*MONTH_KEYS).agg(*[F.sum(c).alias(c) for c in PARTS]))
-    merge_into_store(spark, locations.store, months.join(figures, "neighborhood", "left"), MONTH_KEYS, mode="replace")
-    publish_text(spark, f"{locations.applied}/{name}.txt", source_file)
-
-
-def refresh_mart(spark: SparkSession, landing: str, locations: MartLocations, properties: DataFrame) -> DataFrame:
+def refresh_mart(spark: SparkSession, landing: str, store: str, properties: DataFrame) -> DataFrame:
     """Apply the permit files that landed since the last refresh, one at a time in name order.
 
     A source file is applied once, however often and wherever it lands. A late record
     updates its own old month. Property figures come from ``properties`` (all assessment
-    rows). Returns the stored mart.
+    rows). Returns the mart as of now.
     """
     records = spark.read.schema(schemas.RAW_PERMITS).parquet(landing)
-    done = set(applied_files(spark, locations))
+    done = set(applied_batches(spark, store))
     waiting = defaultdict(list)  # the Parquet files that hold each source file
     for row in records.select("source_file", "_metadata.file_path").distinct().collect():
         if row["source_file"] not in done:
             waiting[row["source_file"]].append(row["file_path"])
-    figures = checkpointed(properties_by_neighbourhood(properties)) if waiting else None
     for source_file in sorted(waiting):
-        own = spark.read.schema(schemas.RAW_PERMITS).parquet(*waiting[source_file]).filter(F.col("source_file") == source_file)
-        apply_file(spark, own, source_file, locations, figures)
-    return read_store(spark, locations.store, MART_SCHEMA)
+        own = spark.read.schema(schemas.RAW_PERMITS).parquet(*waiting[source_file])
+        apply_file(spark, own.filter(F.col("source_file") == source_file), source_file, store)
+    monthly = finish_monthly(read_store(spark, store, PARTS_SCHEMA))
+    return neighbourhood_monthly(monthly, properties_by_neighbourhood(properties))

@@ -45,39 +45,58 @@ def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _read(spark, sorted(version["folders"].values()) if version else [], schema)
 
 
+def applied_batches(spark: SparkSession, path: str) -> list[str]:
+    """Names of the batches merged so far, in the order they came."""
+    return (_current(spark, path) or {"applied": []})["applied"]
+
+
 def merge_into_store(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                     mode: str = "latest", order_col: str = "received_at") -> None:
+                     mode: str = "latest", order_col: str = "received_at",
+                     bucket: Column | None = None, batch_name: str | None = None) -> None:
     """Merge ``updates`` into the store at ``path``.
 
     ``mode="latest"`` keeps, per key, the row with the greatest ``order_col`` among the
     stored and incoming rows (order of merges does not matter). ``mode="replace"`` lets an
     incoming row replace the stored row with the same key (null keys match null keys).
+    ``mode="add"`` sums all other columns by key; name its batches, because only named ones
+    are merged once however often they are given. ``bucket`` deals rows by something else
+    than the key's hash, such as a month.
     """
-    if mode not in ("latest", "replace"):
+    if mode not in ("latest", "replace", "add"):
         raise ValueError(f"unknown merge mode {mode!r}")
     schema = updates.schema
     updates = updates.persist()
     try:
         version = _current(spark, path)
         if version is None:
-            version = {"number": 0, "buckets": max(1, math.ceil(updates.count() / ROWS_PER_BUCKET)), "folders": {}}
+            buckets = max(1, math.ceil(updates.count() / ROWS_PER_BUCKET)) if bucket is None else None
+            version = {"number": 0, "buckets": buckets, "folders": {}, "applied": []}
+        if batch_name is not None and batch_name in version["applied"]:
+            return
         folders, buckets = version["folders"], version["buckets"]
-        # One bucket for each task at most comes back, never keys.
-        touched = [str(r[0]) for r in updates.select(bucket_of(keys, buckets)).distinct().collect()]
-        if not touched:
+        dealt = bucket_of(keys, buckets) if bucket is None else bucket
+        touched = [str(r[0]) for r in updates.select(dealt).distinct().collect()]
+        if not touched and batch_name is None:
             return
         stored = _read(spark, [folders[b] for b in touched if b in folders], schema)
         if mode == "latest":
             merged = latest_per_key(stored.unionByName(updates), keys, order_col)
+        elif mode == "add":
+            sums = [F.sum(c).alias(c) for c in updates.columns if c not in keys]
+            merged = stored.unionByName(updates).groupBy(*keys).agg(*sums)
         else:
             same_key = F.lit(True)
             for k in keys:
                 same_key = same_key & stored[k].eqNullSafe(updates[k])
             merged = stored.join(updates.select(*keys), same_key, "left_anti").unionByName(updates)
         folder = f"{path}/data/{uuid.uuid4().hex}"
-        merged.withColumn(BUCKET_COL, bucket_of(keys, buckets)).write.partitionBy(BUCKET_COL).parquet(folder)
+        merged.withColumn(BUCKET_COL, dealt).write.partitionBy(BUCKET_COL).parquet(folder)
     finally:
         updates.unpersist()
     number = version["number"] + 1
-    following = {"number": number, "buckets": buckets, "folders": folders | {b: f"{folder}/{BUCKET_COL}={b}" for b in touched}}
+    following = {
+        "number": number, "buckets": buckets,
+        "folders": folders | {b: f"{folder}/{BUCKET_COL}={b}" for b in touched},
+        "applied": version["applied"] + [batch_name] * (batch_name is not None),
+    }
     publish_text(spark, f"{path}/versions/{number:012d}.json", json.dumps(following))

@@ -24,9 +24,6 @@ MONTHLY_SCHEMA = StructType([
     StructField("month_number", LongType()), StructField("permits_count", LongType()),
     StructField("total_construction_value", DoubleType()), StructField("avg_construction_value", DoubleType()),
 ])
-MART_SCHEMA = StructType([
-    *MONTHLY_SCHEMA.fields, StructField("n_properties", LongType()), StructField("avg_assessed_value", DoubleType()),
-])
 
 
 def stream_monthly(spark: SparkSession, source: str, store: str, checkpoint: str,

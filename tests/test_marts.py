@@ -2,11 +2,13 @@ import pytest
 
 from conftest import duck_over
 from helpers import assert_same_rows
-from parcelwise.operators import cleaning, marts, quality
+from parcelwise.operators import cleaning, marts, quality, trends
 from parcelwise.plans import entrypoints as q
 from parcelwise.sources import inventory
 
 CASES = [
+    (q.neighbourhood_permit_trends, trends.NEIGHBOURHOOD_PERMIT_TRENDS_SQL),
+    (q.permit_lead_time, trends.PERMIT_LEAD_TIME_SQL),
     (q.permits_monthly, marts.PERMITS_MONTHLY_SQL),
     (q.properties_by_neighbourhood, marts.PROPERTIES_BY_NEIGHBOURHOOD_SQL),
     (q.neighbourhood_monthly, marts.NEIGHBOURHOOD_MONTHLY_SQL),

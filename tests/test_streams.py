@@ -11,7 +11,7 @@ from parcelwise.operators.versions import latest_per_key
 from parcelwise.plans import tables
 from parcelwise.operators.marts import neighbourhood_monthly, permits_monthly, properties_by_neighbourhood
 from parcelwise.operators.cleaning import clean_permit_columns
-from parcelwise.plans.refresh import MartLocations, applied_files, refresh_mart
+from parcelwise.plans.refresh import refresh_mart
 from parcelwise.sources import keyed_store
 from parcelwise.streaming.assessment_upsert import upsert_assessments
 from parcelwise.streaming.monthly import stream_monthly
@@ -73,7 +73,7 @@ def test_assessment_upsert_replay_changes_nothing(spark, small_dir):
 
 def test_refresh_equals_a_full_build_after_each_file(spark, small_dir):
     work = tempfile.mkdtemp(prefix="refresh-")
-    landing, where = os.path.join(work, "landing"), MartLocations(os.path.join(work, "state"))
+    landing, where = os.path.join(work, "landing"), os.path.join(work, "state")
     records, props = tables.permit_records(spark, small_dir), tables.property_rows(spark, small_dir)
     files = sorted(r[0] for r in records.select("source_file").distinct().collect())[-4:]
     figures = properties_by_neighbourhood(props)
@@ -82,7 +82,7 @@ def test_refresh_equals_a_full_build_after_each_file(spark, small_dir):
         stored = refresh_mart(spark, landing, where, props)
         so_far = clean_permit_columns(records.filter(F.col("source_file").isin(files[:n])))
         assert same(stored, neighbourhood_monthly(permits_monthly(so_far), figures))
-    assert applied_files(spark, where) == files
+    assert keyed_store.applied_batches(spark, where) == files
     # The same source file lands again elsewhere: it was applied, so nothing changes.
     records.filter(F.col("source_file") == files[0]).write.parquet(os.path.join(landing, "_file=again"))
     assert same(refresh_mart(spark, landing, where, props), stored)
@@ -90,7 +90,7 @@ def test_refresh_equals_a_full_build_after_each_file(spark, small_dir):
 
 def test_refresh_repeats_a_file_that_broke_off(spark, small_dir, monkeypatch):
     work = tempfile.mkdtemp(prefix="refresh-")
-    landing, where = os.path.join(work, "landing"), MartLocations(os.path.join(work, "state"))
+    landing, where = os.path.join(work, "landing"), os.path.join(work, "state")
     records, props = tables.permit_records(spark, small_dir), tables.property_rows(spark, small_dir)
     newest = records.agg(F.max("source_file")).first()[0]
     land(records.filter(F.col("source_file") == newest), landing)
@@ -99,7 +99,7 @@ def test_refresh_repeats_a_file_that_broke_off(spark, small_dir, monkeypatch):
         raise OSError("the machine went away")
 
     with monkeypatch.context() as broken:
-        broken.setattr("parcelwise.plans.refresh.publish_text", fail)
+        broken.setattr("parcelwise.sources.keyed_store.publish_text", fail)
         with pytest.raises(OSError):
             refresh_mart(spark, landing, where, props)
     rows = clean_permit_columns(records.filter(F.col("source_file") == newest))
