@@ -59,11 +59,17 @@ def address(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), F.lit("?"), F.array_join(F.array_sort(kept), "&"))
 
 
-def declared_address(url: Column, html: Column) -> Column:
-    """Where the page says it lives: its canonical link, else its redirect; null if it says nothing."""
-    link = F.coalesce(
-        F.nullif(F.regexp_extract(html, LINK_TAG, 1), F.lit("")), F.nullif(F.regexp_extract(html, REFRESH_TAG, 1), F.lit(""))
-    )
+def declared_link(html: Column) -> Column:
+    """The page's canonical link, else the target of its redirect; null if it has neither."""
+    found = [
+        F.when(html.ilike(f"%{word}%"), F.nullif(F.regexp_extract(html, tag, 1), F.lit("")))
+        for word, tag in (("canonical", LINK_TAG), ("refresh", REFRESH_TAG))
+    ]
+    return F.coalesce(*found)
+
+
+def absolute_address(url: Column, link: Column) -> Column:
+    """Address of a ``link`` on the page at ``url``."""
     scheme = F.regexp_extract(url, r"^([^:/?#]*):", 1)
     site = F.concat(scheme, F.lit("://"), host_of(url))
     absolute = (
@@ -88,11 +94,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: D
         pages.select(
             "page_id", host_of(url).alias("host"), path_of(url).alias("path"),
             F.when(known, F.xxhash64(address(url))).alias("address"),
-            F.when(known, F.xxhash64(declared_address(url, F.col("html").cast("string")))).alias("declared"),
-            declared_address(url, F.col("html").cast("string")).isNotNull().alias("declares"),
+            url.alias("url"), declared_link(F.col("html").cast("string")).alias("link"),
         ).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     )
-    edges = judged.filter("declares").select(F.col("address").alias("src"), F.col("declared").alias("dst"))
+    edges = judged.filter("link is not null").select(
+        F.col("address").alias("src"), F.xxhash64(absolute_address(F.col("url"), F.col("link"))).alias("dst")
+    )
     if redirects is not None:
         edges = edges.unionByName(redirects.select(
             F.xxhash64(address(F.col("source"))).alias("src"), F.xxhash64(address(F.col("target"))).alias("dst")
