@@ -11,27 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelwise.operators.joins import BROADCAST_MAX_BYTES
 from parcelwise.sources.raw import SOURCE_FILE_COL, SOURCE_ROW_COL
 
-# Above this many input files the per-file offsets are joined with a shuffle instead of
-# being broadcast; each offset row is a path and a number.
-MAX_BROADCAST_FILES = 200_000
+# Bytes of an offset row besides its file's path.
+OFFSET_BYTES = 32
 
 
-def add_surrogate_key(df: DataFrame, name: str, n_files: int | None = None) -> DataFrame:
+def add_surrogate_key(df: DataFrame, name: str) -> DataFrame:
     """Add ``name`` = 1..n from the ``_src_file`` / ``_src_row`` position columns, then drop them.
 
-    ``n_files`` is the number of input files when known (``len(df.inputFiles())``); it
-    decides whether the per-file offsets are broadcast.
+    The per-file offsets are broadcast if the paths of the input files are small enough.
     """
     counts = df.groupBy(SOURCE_FILE_COL).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(SOURCE_FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         SOURCE_FILE_COL, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    if n_files is None:
-        n_files = len(df.inputFiles())
-    if n_files <= MAX_BROADCAST_FILES:
+    if sum(len(path) + OFFSET_BYTES for path in df.inputFiles()) <= BROADCAST_MAX_BYTES:
         offsets = F.broadcast(offsets)
     numbered = df.join(offsets, SOURCE_FILE_COL, "inner")
     key = (F.col("_offset") + F.col(SOURCE_ROW_COL) + 1).cast("bigint").alias(name)
