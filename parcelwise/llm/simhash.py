@@ -5,6 +5,8 @@ The 64 bits fall into three parts, and a pair within the limit differs by few bi
 least one of them. For each part, the fingerprints are dealt by the leading bits of that
 part, to their own node of the trie and to the nodes next to it. Each task then walks
 pairs of nodes down the trie together and gives up a pair once it differs by too many bits.
+Where many near copies crowd into one node, Spark itself takes the first steps down, until
+every pair of nodes is small enough for a task.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.lineage import checkpointed
@@ -28,6 +30,10 @@ PART_BITS = 21
 PARTS = 3
 # Fingerprints that a trie node handed to one task has on average.
 NODE_SIZE = 2_000
+# Fingerprints that one task takes at most (they need up to 800 bytes each), and the bits by
+# which larger pairs of nodes are taken apart at a time.
+CROWD = 500_000
+STEP_BITS = 4
 # Pairs of nodes, or of fingerprints, that a task looks at together.
 BLOCK = 1 << 20
 
@@ -153,7 +159,7 @@ def _compare(values, forest, a, b, c, d, max_bits) -> None:
 
 
 def _links(group: pd.DataFrame, prefix_bits: int, max_bits: int) -> pd.DataFrame:
-    own = int(group["node"].iat[0])
+    own = int(group["node"].iat[0]) % 2**64
     values = np.unique(group["turned"].to_numpy().view(np.uint64))
     root = close_sets(values, prefix_bits, own, max_bits)
     joined = np.flatnonzero(root != np.arange(len(values)))
@@ -164,6 +170,43 @@ def _links(group: pd.DataFrame, prefix_bits: int, max_bits: int) -> pd.DataFrame
     return pd.DataFrame({"src": prints[joined], "dst": prints[root[joined]]})
 
 
+def _leading(bits: int) -> Column:
+    return F.shiftrightunsigned("turned", 64 - bits) if bits else F.lit(0).cast("long")
+
+
+def _crowd_links(rows: DataFrame, crowds: DataFrame, prefix_bits: int, max_bits: int) -> DataFrame:
+    """Links inside the nodes ``crowds`` and between them and the nodes next to them.
+
+    Pairs of nodes ``a``, ``b`` go down the trie by ``STEP_BITS`` until both together have at
+    most ``CROWD`` fingerprints. Only nodes are paired here, and no pair beyond ``max_bits`` stays.
+    """
+    beside = [F.when(F.col("node").bitwiseAND(F.lit(1 << bit)) == 0, F.col("node").bitwiseOR(F.lit(1 << bit))) for bit in range(prefix_bits)]
+    large = crowds.select("part", F.col("node").alias("a"), F.explode(F.array_compact(F.array("node", *beside))).alias("b"))
+    crowded = large.select("part", F.col("b").alias("node")).distinct()
+    rows = checkpointed(rows.join(crowded, ["part", "node"], "left_semi").select("part", "turned"))
+    links, depth = rows.sparkSession.createDataFrame([], "src long, dst long"), prefix_bits
+    while not large.isEmpty():
+        above, depth = depth, min(64, depth + STEP_BITS)
+        nodes = rows.groupBy("part", _leading(above).alias("above"), _leading(depth).alias("node")).agg(F.count("*").alias("n"))
+        first, second = (nodes.select("part", F.col("above").alias(x), F.col("node").alias(f"next_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+        pairs = checkpointed(
+            large.join(first, ["part", "a"]).join(second, ["part", "b"])
+            .filter((F.bit_count(F.col("next_a").bitwiseXOR(F.col("next_b"))) <= max_bits) & ((F.col("a") != F.col("b")) | (F.col("next_a") <= F.col("next_b"))))
+            .select("part", F.col("next_a").alias("a"), F.col("next_b").alias("b"), (F.col("n_a") + F.col("n_b")).alias("n"))
+        )
+        large = pairs.filter(F.col("n") > max(2, CROWD)).drop("n")
+        small = pairs.filter(F.col("n") <= max(2, CROWD)).select(
+            "part", F.col("a").alias("node"), F.col("b").alias("other"), F.explode(F.array_distinct(F.array("a", "b"))).alias("side")
+        )
+        dealt = rows.withColumn("side", _leading(depth)).join(small, ["part", "side"]).drop("side")
+        links = links.unionByName(_node_links(dealt, ["part", "node", "other"], depth, max_bits))
+    return links
+
+
+def _node_links(dealt: DataFrame, task: list[str], prefix_bits: int, max_bits: int) -> DataFrame:
+    return dealt.groupBy(*task).applyInPandas(lambda group: _links(group, prefix_bits, max_bits), "src long, dst long")
+
+
 def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``src``, ``dst`` that connect all distinct fingerprints within ``max_bits`` bits.
 
@@ -178,14 +221,17 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
             if part else F.col("fingerprint")
         ).alias("turned")) for part in range(PARTS)
     ])).alias("x")
-    rows = prints.select(turned).select("x.*")
-    rows = rows.withColumn("node", F.shiftrightunsigned("turned", 64 - prefix_bits) if prefix_bits else F.lit(0).cast("long"))
+    rows = prints.select(turned).select("x.*").withColumn("node", _leading(prefix_bits))
     # A pair of neighbouring nodes meets at the lesser one, so a value also goes where one of its set bits is cleared.
     nodes = [F.col("node")] + [
         F.when(F.col("node").bitwiseAND(F.lit(1 << bit)) != 0, F.col("node").bitwiseXOR(F.lit(1 << bit))) for bit in range(prefix_bits)
     ]
     dealt = rows.select("part", "turned", F.explode(F.array_compact(F.array(*nodes))).alias("node"))
-    return dealt.groupBy("part", "node").applyInPandas(lambda group: _links(group, prefix_bits, max_bits), "src long, dst long")
+    crowds = checkpointed(dealt.groupBy("part", "node").agg(F.count("*").alias("n")).filter(F.col("n") > CROWD).drop("n"))
+    if crowds.isEmpty():
+        return _node_links(dealt, ["part", "node"], prefix_bits, max_bits)
+    others = dealt.join(crowds, ["part", "node"], "left_anti")
+    return _node_links(others, ["part", "node"], prefix_bits, max_bits).unionByName(_crowd_links(rows, crowds, prefix_bits, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -148,12 +148,16 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_close_fingerprints_connect_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [simhash.CROWD, 60])
+def test_close_fingerprints_connect_all_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(simhash, "NODE_SIZE", 20)
+    monkeypatch.setattr(simhash, "CROWD", crowd)
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(150)]
     for _ in range(450):
         values.append(rng.choice(values) ^ sum({1 << rng.randrange(64) for _ in range(rng.randrange(1, 7))}))
+    for _ in range(300):  # a crowd around one value
+        values.append(values[0] ^ sum({1 << rng.randrange(0, 64, 4) for _ in range(rng.randrange(1, 9))}))
     values = sorted(set(values))
     signed = [(v - 2**64 if v >> 63 else v,) for v in values]
     links = simhash.close_fingerprints(spark.createDataFrame(signed, "fingerprint long"))
