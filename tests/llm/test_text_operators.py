@@ -200,11 +200,19 @@ def test_benchmark_hits_match_brute_force(spark, docs, empty):
     assert decontaminate.find_benchmark_text(empty, benchmark).count() == 0
 
 
-def test_a_large_benchmark_takes_several_automata(spark, docs, monkeypatch):
-    benchmark = spark.createDataFrame([(1, "one two"), (2, PASSAGE)], "item_id long, text string")
+def test_a_large_benchmark_takes_several_automata(spark, docs, empty, monkeypatch):
+    # Made-up items, some of which overlap in the documents.
+    items = [(1, "one two"), (2, PASSAGE), (3, PASSAGE[300:500]), (None, "two"), (5, None), (6, TEXTS[9][:90] + TEXTS[9][90:150])]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     whole = by_id(decontaminate.find_benchmark_text(docs, benchmark))
-    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", 5)
-    assert by_id(decontaminate.find_benchmark_text(docs, benchmark)) == whole
+    clean = sorted(r["doc_id"] for r in decontaminate.drop_contaminated(docs, benchmark).collect())
+    assert clean == sorted([i for i, row in whole.items() if row["n_hit"] == 0] + [5] * (whole[5]["n_hit"] == 0))
+    monkeypatch.setattr(decontaminate, "AUTOMATON_BYTES", 200)
+    found = decontaminate.find_benchmark_text(docs, benchmark)
+    assert by_id(found) == whole and found.count() == len(TEXTS) + 1
+    kept = decontaminate.drop_contaminated(docs, benchmark)
+    assert sorted(r["doc_id"] for r in kept.collect()) == clean and kept.columns == docs.columns
+    assert decontaminate.find_benchmark_text(empty, benchmark).count() == 0
 
 
 def test_shards_are_even_and_gapless(spark, docs, empty):
