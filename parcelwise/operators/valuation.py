@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import json
 
-import math
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.transforms import back_transform
+from parcelwise.lineage import checkpointed
 from parcelwise.operators import sampling
 from parcelwise.operators.evaluation import regression_metrics
 from parcelwise.operators.features import FeatureMatrix, exact_median
@@ -184,8 +183,42 @@ def prediction_sample(scored: DataFrame, n: int = 5000, seed: int = SEED) -> Dat
     )
 
 
-def n_test_rows(n: int, fraction: float = TEST_FRACTION) -> int:
-    return math.ceil(fraction * n)
+def value_estimates(model: ValueModel, accounts: DataFrame) -> DataFrame:
+    """Estimated value of every account, with its assessed value and the ratio of the two.
+
+    ``accounts`` has the model's raw features; accounts without a usable assessment are
+    estimated like all others.
+    """
+    scored = model.score(accounts).withColumn("predicted_value", back_transform("prediction"))
+    return scored.select(
+        "account_number", "neighborhood", "assessed_value", "predicted_value",
+        (F.col("assessed_value") / F.col("predicted_value")).alias("value_ratio"),
+    )
+
+
+def feature_importance(model: ValueModel, scored: DataFrame, seed: int = SEED) -> DataFrame:
+    """How much the mean absolute log error of ``scored`` rows grows when one input is scrambled.
+
+    ``scored`` are the held-out rows with their ``prediction``, at most a fifth of
+    ``SAMPLE_CAP``. For each input its raw values, nulls too, are dealt anew among the rows.
+    """
+    inputs = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    place = lambda name: F.row_number().over(Window.orderBy(F.xxhash64(F.lit(f"{seed}:{name}"), "property_id"), "property_id"))
+    rows = checkpointed(scored.select(
+        "property_id", "log_value", F.col("prediction").alias("before"), *inputs, place("row").alias("_place"),
+        *[place(name).alias(f"_place_{name}") for name in inputs],
+    ))
+    scrambled = None
+    for name in inputs:
+        dealt = rows.select(F.col(f"_place_{name}").alias("_place"), F.col(name).alias("_dealt"))
+        changed = rows.join(dealt, "_place").withColumn(name, F.col("_dealt")).select(
+            F.lit(name).alias("feature"), "log_value", "before", *inputs
+        )
+        scrambled = changed if scrambled is None else scrambled.unionByName(changed)
+    error = lambda guess: F.abs(F.col("log_value") - F.col(guess))
+    growth = model.score(scrambled).groupBy("feature").agg(F.avg(error("prediction") - error("before")).alias("mae_increase"))
+    ranked = F.row_number().over(Window.orderBy(F.desc("mae_increase"), "feature"))  # one row for each input
+    return growth.withColumn("importance_rank", ranked)
 
 
 # DuckDB statements computing the same relations from the raw tables.

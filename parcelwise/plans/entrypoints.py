@@ -9,12 +9,14 @@ storage root named by the session (see :mod:`parcelwise.config`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelwise.lineage import checkpointed
 from parcelwise.config import run_folder
 from parcelwise.operators import (
     cleaning,
     clustering,
+    locations,
     marts,
     quality,
     reports,
@@ -178,8 +180,24 @@ def latest_assessment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_permits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = versions.latest_per_key(tables.permit_records(spark, data_dir), "permit_number")
-    return marts.permits_monthly(cleaning.clean_permit_columns(current))
+    return marts.permits_monthly(_current_permits(spark, data_dir))
+
+
+def _current_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_permit_columns(versions.latest_per_key(tables.permit_records(spark, data_dir), "permit_number"))
+
+
+def _current_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = versions.latest_per_key(tables.assessment_records(spark, data_dir), "account_number")
+    return cleaning.clean_property_columns(latest, keep=("received_at",))
+
+
+def property_permit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.property_permit_history(_current_properties(spark, data_dir), _current_permits(spark, data_dir))
+
+
+def nearby_permit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.nearby_permit_activity(_current_properties(spark, data_dir), _current_permits(spark, data_dir))
 
 
 # --- sketches --------------------------------------------------------------------------
@@ -256,6 +274,18 @@ def value_model_kpis_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpis_by_slice(_model_predictions(spark, data_dir))
 
 
+def score_all_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = valuation_job.run_value_model(spark, tables.property_features(spark, data_dir)).model
+    accounts = _current_properties(spark, data_dir).withColumn("property_id", F.col("account_number"))
+    features = marts.neighbourhood_permit_features(tables.mart(spark, data_dir))
+    return valuation.value_estimates(model, marts.property_features(accounts, features))
+
+
+def value_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = valuation_job.run_value_model(spark, tables.property_features(spark, data_dir))
+    return valuation.feature_importance(run.model, run.scored)
+
+
 # --- clusters and forecasts ------------------------------------------------------------
 
 

@@ -2,12 +2,13 @@ import pytest
 
 from conftest import duck_over
 from helpers import assert_same_rows
-from parcelwise.operators import cleaning, marts, quality, trends
+from parcelwise.operators import cleaning, locations, marts, quality, trends
 from parcelwise.plans import entrypoints as q
 from parcelwise.sources import inventory
 
 CASES = [
     (q.neighbourhood_permit_trends, trends.NEIGHBOURHOOD_PERMIT_TRENDS_SQL),
+    (q.property_permit_history, locations.PROPERTY_PERMIT_HISTORY_SQL),
     (q.permit_lead_time, trends.PERMIT_LEAD_TIME_SQL),
     (q.permits_monthly, marts.PERMITS_MONTHLY_SQL),
     (q.properties_by_neighbourhood, marts.PROPERTIES_BY_NEIGHBOURHOOD_SQL),
@@ -53,3 +54,12 @@ def test_mart_unchanged_by_repartition(spark, small_dir):
     b = rows_of(marts.permits_monthly(p.repartition(7)).toPandas())
     assert len(a) == len(b)
     assert all(all(same_value(u, v) for u, v in zip(x, y)) for x, y in zip(a, b))
+
+
+def test_permits_nearby_match_distances_to_fifty_metres(spark, odd_dir):
+    found = {r["account_number"]: r for r in q.nearby_permit_activity(spark, odd_dir).collect()}
+    bounds = duck_over(odd_dir).execute(locations.NEARBY_PERMIT_BOUNDS_SQL).fetchall()
+    assert sum(least for _, least, _ in bounds) > 0
+    for account, least, greatest in bounds:
+        assert least <= found.pop(account)["n_permits_nearby"] <= greatest
+    assert all(r["n_permits_nearby"] is None and r["nearby_permit_value"] is None for r in found.values())

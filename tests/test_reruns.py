@@ -105,3 +105,23 @@ def test_permit_csv_files_load_like_the_records(spark, tmp_path):
     titled.drop("Permit Date").coalesce(1).write.option("header", True).csv(f"{tmp_path}/bad")
     with pytest.raises(ValueError, match="permit_date"):
         jobs.load_permits_csv(spark, f"{tmp_path}/bad")
+
+
+def test_value_model_estimates_every_account_and_ranks_its_inputs(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(valuation_job, "run_value_model", functools.partial(valuation_job.run_value_model, rounds=3))
+    accounts = tables.assessment_records(spark, small_dir).select("account_number").distinct().count()
+    estimates = q.score_all_properties(spark, small_dir).toPandas()
+    assert len(estimates) == accounts == estimates["account_number"].nunique()
+    assert (estimates["predicted_value"] > 0).all() and estimates["assessed_value"].isna().any()
+    assert (estimates["value_ratio"].isna() == estimates["assessed_value"].isna()).all()
+    ranks, again = (q.value_feature_importance(spark, small_dir).orderBy("importance_rank").collect() for _ in range(2))
+    assert ranks == again and [r["importance_rank"] for r in ranks] == list(range(1, 12))
+    assert {r["feature"] for r in ranks} == {*valuation.NUMERIC_FEATURES, *valuation.CATEGORICAL_FEATURES}
+    assert ranks[0]["mae_increase"] > 0
+
+
+def test_an_input_with_one_value_has_no_importance(spark, small_dir):
+    rows = valuation.valuation_rows(tables.property_features(spark, small_dir)).withColumn("garage", F.lit("Y"))
+    model = valuation.fit_value_model(rows, rounds=3)
+    found = {r["feature"]: r["mae_increase"] for r in valuation.feature_importance(model, model.score(rows)).collect()}
+    assert found["garage"] == 0
