@@ -22,9 +22,8 @@ BUCKETS = 1 << 16
 # At most this many trusted documents, chosen by the hash of their id, fit the trusted multinomial.
 TRUSTED_DOCUMENTS = 50_000
 # The raw distribution is mixed into the trusted one, so that n-grams no trusted text has don't
-# decide alone: with this share of the trusted n-grams, and with this many more besides.
-PRIOR_SHARE = 0.15
-PRIOR_NGRAMS = 1_000_000.0
+# decide alone. It weighs this share of the trusted n-grams, so verdicts don't hang on their number.
+PRIOR_SHARE = 0.5
 MIN_SCORE = -0.25
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -84,8 +83,10 @@ def log_ratios(docs: DataFrame, labels: DataFrame, trusted_documents: int = TRUS
     )
     raw, trusted = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[counted["bucket"]], trusted[counted["bucket"]] = counted["raw"], counted["trusted"]
+    if not trusted.any():
+        return np.zeros(BUCKETS)
     p_raw = (raw + 0.5) / (raw.sum() + 0.5 * BUCKETS)
-    prior = PRIOR_NGRAMS + PRIOR_SHARE * trusted.sum()
+    prior = PRIOR_SHARE * trusted.sum()
     return np.log((trusted + prior * p_raw) / (trusted.sum() + prior)) - np.log(p_raw)
 
 

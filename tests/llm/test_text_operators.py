@@ -107,6 +107,21 @@ def test_quality_rejects_text_unlike_the_trusted(spark):
     assert min(held_out) > max(scores[100 + i]["score"] for i in range(20))
 
 
+@pytest.mark.parametrize("n_words", [100, 3000])
+def test_quality_verdicts_hold_for_small_and_large_tables(spark, n_words):
+    # Invented prose, half of it trusted, and invented symbol noise.
+    rng = random.Random(4)
+    noun = ["river", "stone", "garden", "window", "letter", "harbour", "candle", "meadow"]
+    prose = [(i, " ".join(rng.choice(noun) for _ in range(n_words))) for i in range(40)]
+    noise = [(100 + i, " ".join("".join(rng.choice("QXZ~^@!") for _ in range(5)) for _ in range(n_words))) for i in range(5)]
+    docs = spark.createDataFrame(prose + noise, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 40, 2)], "doc_id long, quality int, toxic int")
+    scores = by_id(quality.score_documents(docs, quality.log_ratios(docs, labels)))
+    assert {i for i, row in scores.items() if row["score"] >= quality.MIN_SCORE} == set(range(40))
+    unlabelled = quality.log_ratios(docs, labels.limit(0))
+    assert not unlabelled.any()
+
+
 def test_token_counts_equal_the_library(docs, empty):
     from tokenizers import Tokenizer
 
