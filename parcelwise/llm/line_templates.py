@@ -4,6 +4,7 @@ Lines are parsed as a log-template tree does it: first by their number of words,
 their leading words. Words with digits, addresses and the like are variable fields. Below
 the leading words a template may also leave one third of the line open, so lines that
 differ in a name or a title still meet. A template is a hash, and the tree is a grouping.
+Lines of one or two words count too, but numbers and addresses alone only as they stand.
 """
 
 from __future__ import annotations
@@ -15,13 +16,22 @@ from parcelwise.lineage import checkpointed
 
 # A template is boilerplate when it occurs in this many documents.
 MIN_DOCUMENTS = 5
-# Shorter lines are left alone; in lines of OPEN_WORDS or more, a third may vary.
-MIN_WORDS = 3
+# Shorter lines need a letter or digit, and a word that is not a variable field to be generalised.
+SHORT_WORDS = 3
+# In lines of this many words or more, a third may vary.
 OPEN_WORDS = 9
 LEADING_WORDS = 3
 VARIABLE_FIELD = r"[^ ]*[0-9@][^ ]*"
 
 
+def masked_words(line: Column) -> Column:
+    """Words of a line, with variable fields as ``<*>``."""
+    plain = F.split(F.trim(line), " +")
+    masked = F.split(F.trim(F.regexp_replace(line, VARIABLE_FIELD, "<*>")), " +")
+    fixed = (F.size(masked) >= SHORT_WORDS) | (F.size(F.array_remove(masked, "<*>")) > 0)
+    return F.when(line.rlike("[0-9@]") & fixed, masked).otherwise(plain)
+
+
 def line_templates(words: Column) -> Column:
     """Hashes of the templates that a line of these words fits."""
     n = F.size(words)
@@ -41,12 +51,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 
     The document with the least id keeps its lines, so one copy of every text remains.
     """
-    masked = F.when(F.col("line").rlike("[0-9@]"), F.regexp_replace("line", VARIABLE_FIELD, "<*>")).otherwise(F.col("line"))
     lines = (
         docs.filter(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("doc_id", "text_key", "at", F.split(F.trim(masked), " +").alias("words"))
-        .filter(F.size("words") >= MIN_WORDS)
+        .select("doc_id", "text_key", "at", "line", masked_words(F.col("line")).alias("words"))
+        .filter((F.size("words") >= SHORT_WORDS) | F.col("line").rlike(r"[\p{L}\p{N}]"))
         .select("doc_id", "text_key", "at", F.explode(line_templates(F.col("words"))).alias("template"))
     )
     lines = checkpointed(lines)

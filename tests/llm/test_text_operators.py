@@ -280,6 +280,14 @@ def test_recurring_lines_go_but_one_copy_stays(spark, docs, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_short_recurring_lines_go(spark):
+    # Made-up pages: a menu of one and two words, a page number, and lines that hold a value or no word.
+    rows = [(i, f"Home\n Sign in \nPage {i}\n{i}.5\n\n---\n2024") for i in range(6)]
+    found = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[0]["text"] == rows[0][1]
+    assert all(found[i]["text"] == f"{i}.5\n\n---" and found[i]["n_dropped"] == 4 for i in range(1, 6))
+
+
 @pytest.mark.parametrize("pool", [packing.POOL_TOKENS, 700])
 def test_packed_pieces_restore_the_documents(docs, empty, pool, monkeypatch):
     from tokenizers import Tokenizer
