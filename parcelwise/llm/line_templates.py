@@ -4,6 +4,9 @@ Lines are parsed as a log-template tree does it: first by their number of words,
 their leading words. Words with digits, addresses and the like are variable fields. Below
 the leading words a template may also leave one third of the line open, so lines that
 differ in a name or a title still meet. A template is a hash, and the tree is a grouping.
+In shorter lines two neighbouring words may be open. So little is fixed there that such a
+template needs more documents, each with a line that no earlier one has; else a sentence
+would go because one much-repeated line begins like it.
 Lines of one or two words count too, but numbers and addresses alone only as they stand.
 """
 
@@ -16,20 +19,24 @@ from parcelwise.lineage import checkpointed
 
 # A template is boilerplate when it occurs in this many documents.
 MIN_DOCUMENTS = 5
+# A short line's template with open words needs this many times as many.
+OPEN_FACTOR = 10
 # Shorter lines need a letter or digit, and a word that is not a variable field to be generalised.
 SHORT_WORDS = 3
-# In lines of this many words or more, a third may vary.
+# In lines of this many words or more, a third may vary; in shorter ones, OPEN_RUN words.
 OPEN_WORDS = 9
 LEADING_WORDS = 3
+OPEN_RUN = 2
+SHORT_LEADING_WORDS = 2
 VARIABLE_FIELD = r"[^ ]*[0-9@][^ ]*"
 
 
 def masked_words(line: Column) -> Column:
     """Words of a line, with variable fields as ``<*>``."""
     plain = F.split(F.trim(line), " +")
-    masked = F.split(F.trim(F.regexp_replace(line, VARIABLE_FIELD, "<*>")), " +")
+    masked = F.split(F.trim(F.when(line.rlike("[0-9@]"), F.regexp_replace(line, VARIABLE_FIELD, "<*>")).otherwise(line)), " +")
     fixed = (F.size(masked) >= SHORT_WORDS) | (F.size(F.array_remove(masked, "<*>")) > 0)
-    return F.when(line.rlike("[0-9@]") & fixed, masked).otherwise(plain)
+    return F.when(fixed, masked).otherwise(plain)
 
 
 def line_templates(words: Column) -> Column:
@@ -46,6 +53,15 @@ def line_templates(words: Column) -> Column:
     return F.when(n >= OPEN_WORDS, F.array(*opened)).otherwise(F.array(F.xxhash64(F.lit(-1), n, words)))
 
 
+def open_templates(words: Column) -> Column:
+    """Hashes of a short line's templates that leave neighbouring words after the leading ones open."""
+    n = F.size(words)
+    first = SHORT_LEADING_WORDS + 1
+    starts = F.sequence(F.lit(first), F.greatest(n - OPEN_RUN + 1, F.lit(first)))
+    opened = F.transform(starts, lambda i: F.xxhash64(F.lit(-2), n, i, F.slice(words, 1, i - 1), F.slice(words, i + OPEN_RUN, n)))
+    return F.when((n >= first) & (n < OPEN_WORDS), opened)
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Zero-based numbers of the lines to drop, ``lines``, by ``doc_id`` and ``text_key``.
 
@@ -55,15 +71,29 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
         docs.filter(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .select("doc_id", "text_key", "at", "line", masked_words(F.col("line")).alias("words"))
-        .filter((F.size("words") >= SHORT_WORDS) | F.col("line").rlike(r"[\p{L}\p{N}]"))
-        .select("doc_id", "text_key", "at", F.explode(line_templates(F.col("words"))).alias("template"))
+        # The cheap test comes first, so that few lines are split twice.
+        .filter(F.col("line").rlike(r"[\p{L}\p{N}]") | (F.size("words") >= SHORT_WORDS))
     )
-    lines = checkpointed(lines)
-    recurring = (
-        lines.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("home"))
-        .filter(F.col("documents") >= min_documents)
-        .select("template", "home")
+    words = F.col("words")
+    # The line itself is kept only with templates that have open words.
+    lines = checkpointed(lines.select("doc_id", "text_key", "at", F.explode(F.concat(
+        F.transform(line_templates(words), lambda t: F.struct(t.alias("template"), F.lit(None).cast("long").alias("line"))),
+        F.coalesce(
+            F.transform(open_templates(words), lambda t: F.struct(t.alias("template"), F.xxhash64(words).alias("line"))), F.array()
+        ),
+    )).alias("found")).select("doc_id", "text_key", "at", "found.*"))
+    new_lines = lines.filter("line is not null").groupBy("template", "line").agg(F.min("doc_id").alias("doc_id"))
+
+    def recurring_in(lines: DataFrame, least: int) -> DataFrame:
+        return (
+            lines.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
+            .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("home"))
+            .filter(F.col("documents") >= least)
+            .select("template", "home")
+        )
+
+    recurring = recurring_in(lines.filter("line is null"), min_documents).unionByName(
+        recurring_in(new_lines, OPEN_FACTOR * min_documents)
     )
     return (
         lines.join(recurring, "template").filter("doc_id <> home")

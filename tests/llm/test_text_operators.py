@@ -288,6 +288,16 @@ def test_short_recurring_lines_go(spark):
     assert all(found[i]["text"] == f"{i}.5\n\n---" and found[i]["n_dropped"] == 4 for i in range(1, 6))
 
 
+def test_short_lines_with_a_varying_name_go(spark):
+    # Made-up bylines with invented names, a much-repeated line, and a sentence that begins like it.
+    names = [f"{a}{b} {b}{a}" for a in ("An", "Bo", "Cy", "Di", "Ed", "Fa", "Gu", "Ha") for b in ("la", "mi", "no", "ru", "se", "ta", "vo")]
+    rows = [(i, f"Posted by {name}\nIt was very quiet") for i, name in enumerate(names)]
+    rows.append((99, "It was raining hard\nPosted by the old harbour"))
+    found = by_id(line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[0]["text"] == rows[0][1] and found[99]["text"] == rows[-1][1]
+    assert all(found[i]["text"] == "" and found[i]["n_dropped"] == 2 for i in range(1, len(names)))
+
+
 @pytest.mark.parametrize("pool", [packing.POOL_TOKENS, 700])
 def test_packed_pieces_restore_the_documents(docs, empty, pool, monkeypatch):
     from tokenizers import Tokenizer
