@@ -59,13 +59,13 @@ def address(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), "/+$", ""), F.lit("?"), F.array_join(F.array_sort(kept), "&"))
 
 
-def declared_link(html: Column) -> Column:
-    """The page's canonical link, else the target of its redirect; null if it has neither."""
+def declared_links(html: Column) -> Column:
+    """The page's canonical link and the target of its redirect, as far as it has them."""
     found = [
         F.when(html.ilike(f"%{word}%"), F.nullif(F.regexp_extract(html, tag, 1), F.lit("")))
         for word, tag in (("canonical", LINK_TAG), ("refresh", REFRESH_TAG))
     ]
-    return F.coalesce(*found)
+    return F.array_compact(F.array(*found))
 
 
 def absolute_address(url: Column, link: Column) -> Column:
@@ -94,10 +94,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], redirects: D
         pages.select(
             "page_id", host_of(url).alias("host"), path_of(url).alias("path"),
             F.when(known, F.xxhash64(address(url))).alias("address"),
-            url.alias("url"), declared_link(F.col("html").cast("string")).alias("link"),
+            url.alias("url"), declared_links(F.col("html").cast("string")).alias("links"),
         ).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     )
-    edges = judged.filter("link is not null").select(
+    edges = judged.select("address", "url", F.explode("links").alias("link")).select(
         F.col("address").alias("src"), F.xxhash64(absolute_address(F.col("url"), F.col("link"))).alias("dst")
     )
     if redirects is not None:

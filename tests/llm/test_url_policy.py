@@ -41,3 +41,12 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     log = spark.createDataFrame([("http://e.org/free", "http://c.org/copy"), (None, "http://x.org/")], "source string, target string")
     assert verdicts(spark, rows, log)[4]["verdict"] == "block"
     assert verdicts(spark, rows[:0]) == {}
+
+
+def test_a_redirect_counts_beside_a_canonical_link(spark):
+    both = '<link rel="canonical" href="{}"><meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        (1, "http://b.net/es/1", ""), (2, "http://c.org/own", both.format("http://c.org/own", "http://b.net/es/1")),
+        (3, "http://d.org/own", both.format("http://b.net/es/1", "http://d.org/own")), (4, "http://e.org/own", both.format("/own", "/own")),
+    ]
+    assert {k: r["verdict"] for k, r in verdicts(spark, rows).items()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
