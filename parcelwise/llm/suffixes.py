@@ -32,7 +32,7 @@ POSITION_BITS = 24
 BLOCK = 16
 
 RUNS = "text_key long, gram long, whole long, sample int, low int, high int"
-BLOCKS = "text_key long, core long, whole long, low int, high int, strings array<int>, shared boolean"
+BLOCKS = "text_key long, core long, whole long, low int, high int, strings array<long>, shared boolean"
 RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 
 
@@ -93,7 +93,7 @@ def find_blocks(data: np.ndarray, sample: np.ndarray, low: np.ndarray, high: np.
     """Cut runs into blocks whose ends lie alike around equal samples.
 
     Gives each block's run, first and last start, the hash of what all its strings have in
-    common and the hash of its whole, then a short hash of the string at every start.
+    common and the hash of its whole, then the hash of the string at every start.
     """
     size = high - low + 1
     run = np.repeat(np.arange(len(low)), size)
@@ -107,7 +107,7 @@ def find_blocks(data: np.ndarray, sample: np.ndarray, low: np.ndarray, high: np.
     core = tb.mix(tb.span_hash(prefix, core_start, core_start + LENGTH - BLOCK + 1) + block[first].astype(np.uint64))
     whole = tb.mix(tb.span_hash(prefix, start[first], start[last] + LENGTH) + (core_start - start[first]).astype(np.uint64))
     strings = tb.mix(tb.span_hash(prefix, start, start + LENGTH) + (np.repeat(core_start, last - first + 1) - start).astype(np.uint64))
-    return run[first], start[first], start[last], core, whole, (strings >> np.uint64(32)).astype(np.uint32)
+    return run[first], start[first], start[last], core, whole, strings
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(run), key.as_py())), pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)),
                      pa.array((begin + a).astype(np.int32)), pa.array((begin + b).astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(strings.view(np.int32))), pa.array(shared[own][run])],
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(strings.view(np.int64))), pa.array(shared[own][run])],
                     ["text_key", "core", "whole", "low", "high", "strings", "shared"],
                 )
 

@@ -62,6 +62,13 @@ def test_repeats_match_brute_force(docs, empty):
     assert suffixes.remove_repeats(empty).count() == 0
 
 
+def test_strings_that_differ_at_the_end_are_no_repeats(spark):
+    # Two made-up texts whose hashes agree in 32 bits.
+    common = "".join(random.Random(1).choices("abcdefgh ", k=388))
+    df = spark.createDataFrame([(i, f"{common}{i:012d}") for i in (79962, 103786)], "doc_id long, text string")
+    assert {r["n_removed"] for r in suffixes.remove_repeats(df).collect()} == {0}
+
+
 def test_repeats_in_long_texts_cross_segments(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "SEGMENT", 1500)
     import pyarrow as pa
