@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm import textbytes as tb
-from parcelwise.llm.license_texts import LICENSE_TEXTS
+from parcelwise.llm.license_texts import LICENSE_TEXTS, TELLING_PHRASES
 
 GRAM_WORDS = 3
 WINNOW_GRAMS = 4
@@ -46,16 +46,25 @@ def grams(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def text_words(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    return word_hashes(data, np.array([0, len(data)]))[0]
+
+
+def contains(words: list[int], phrase: list[int]) -> bool:
+    return any(words[i : i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+
+
 class LicenseIndex:
     """Winnowed fingerprints of the templates, and the templates as word hashes."""
 
     def __init__(self, templates: dict[str, str]):
         self.names = list(templates)
         self.words = []
+        self.phrases = [[text_words(p).tolist() for p in TELLING_PHRASES.get(name, [])] for name in templates]
         places = defaultdict(list)
         for number, text in enumerate(templates.values()):
-            data = np.frombuffer(text.encode(), dtype=np.uint8)
-            words = word_hashes(data, np.array([0, len(data)]))[0]
+            words = text_words(text)
             self.words.append(words)
             found = grams(words)
             for at in range(max(1, len(found) - WINNOW_GRAMS + 1)):
@@ -117,8 +126,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = LICENSE_TEXTS, mi
                     begin = max(low, place * BAND - BAND)
                     wanted = index.words[template]
                     window = words[begin : min(high, begin + len(wanted) + 4 * BAND)].tolist()
+                    phrases = index.phrases[template]
+                    if not all(contains(window, p) for p in phrases):
+                        continue
                     matched, a, b = align(wanted, window, place * BAND - begin)
-                    if matched >= min_coverage * len(wanted):
+                    if matched >= min_coverage * len(wanted) and all(contains(window[a : b + 1], p) for p in phrases):
                         found[at].add((begin + a, begin + b, matched, template))
                 for at, matches in found.items():
                     for a, b, matched, template in matches:

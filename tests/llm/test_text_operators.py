@@ -272,6 +272,18 @@ def test_licenses_are_found_with_their_place(spark, docs, empty):
     assert licenses.find_licenses(docs).count() == 0 and licenses.find_licenses(empty).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    gpl = licenses.LICENSE_TEXTS["GPL-3.0 header"]
+    wanted = {
+        "GPL-3.0 header": gpl, "GPL-2.0 header": gpl.replace("version 3", "version 2"),
+        "LGPL-3.0 header": gpl.replace("General", "Lesser General"), "AGPL-3.0 header": gpl.replace("General", "Affero General"),
+        "CC BY-NC-SA 3.0 notice": "Licensed under CC BY-NC-SA 3.0.", "Unlicense text": licenses.LICENSE_TEXTS.get("Unlicense text", ""),
+        "MPL-2.0 header": licenses.LICENSE_TEXTS.get("MPL-2.0 header", ""),
+    }
+    df = spark.createDataFrame([(i, text) for i, text in enumerate([*wanted.values(), gpl.replace("version 3", "version 9")])], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(df).collect()) == list(enumerate(wanted))
+
+
 def test_recurring_lines_go_but_one_copy_stays(spark, docs, empty):
     # Made-up page footers whose number and name vary.
     names = "Ann Bob Cid Dee Eva Fay".split()
