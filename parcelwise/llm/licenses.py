@@ -1,8 +1,8 @@
 """License scans: which license texts and notices does a document contain, and where?
 
 Templates are cut into fingerprints of three words and winnowed into an inverted index.
-Fingerprints of a document that are in the index propose a template and a place. A banded
-alignment of the template with the words there reports how much of it matches.
+Fingerprints of a document that are in the index propose a template and a place. From there
+a banded alignment follows the template both ways and reports how much of it matches.
 """
 
 from __future__ import annotations
@@ -74,35 +74,41 @@ class LicenseIndex:
         self.places = dict(places)
         self.keys = np.sort(np.array(list(places), dtype=np.uint64))
 
-    def candidates(self, words: np.ndarray, row: np.ndarray) -> set[tuple[int, int, int]]:
-        """Template, row and first word where the template may begin, rounded to the band."""
+    def candidates(self, words: np.ndarray, row: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Template, row, word and place in the template of a shared fingerprint, one for each place the template may begin."""
         found = grams(words)
         at = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
         hits = np.flatnonzero(self.keys[at] == found)
-        return {
-            (template, int(row[hit]), (int(hit) - place) // BAND)
-            for hit in hits for template, place in self.places[int(found[hit])]
-        }
-
-
-def align(template: np.ndarray, words: np.ndarray, diagonal: int) -> tuple[int, int, int]:
-    """Most words of ``template`` found in order in ``words``, within the band around ``diagonal``.
-
-    Also the first and last matched word; of equal matches the tightest one counts.
-    """
-    best: dict[int, tuple[int, int, int]] = {}  # by word: matched, minus the first word, last word
-    for i, wanted in enumerate(template.tolist()):
-        now: dict[int, tuple[int, int, int]] = {}
-        low = max(0, i + diagonal - BAND)
-        for j in range(low, min(len(words), i + diagonal + 2 * BAND)):
-            found = max(best.get(j, (0, 0, -1)), now.get(j - 1, best.get(j - 1, (0, 0, -1))))
-            if words[j] == wanted:
-                matched, first, _ = best.get(j - 1, (0, 0, -1))
-                found = max(found, (matched + 1, first if matched else -j, j))
-            now[j] = found
-        best = now
-    matched, first, last = max(best.values(), default=(0, 0, -1))
-    return matched, -first, last
+        out: dict[tuple[int, int, int], tuple[int, int]] = {}
+        for hit in hits.tolist():
+            for template, place in self.places[int(found[hit])]:
+                out.setdefault((template, int(row[hit]), hit - place), (hit, place))
+        return [(template, at, *anchor) for (template, at, _), anchor in out.items()]
+
+
+def extend(template: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+    """Most words of ``template`` found in order in ``words``, and the fewest leading ``words`` that hold them."""
+    unit = len(words) + 1
+    best = np.zeros(unit, dtype=np.int64)  # by number of leading words: matched times unit, minus words used
+    for i, wanted in enumerate(template):
+        low, high = max(0, i - 2 * BAND), min(len(words), i + 2 * BAND + 1)
+        if low >= high:
+            break
+        matched = -(-best[low:high] // unit) + 1
+        taken = np.where(words[low:high] == wanted, matched * unit - np.arange(low + 1, high + 1), 0)
+        best[low + 1 : high + 1] = np.maximum.accumulate(np.maximum(best[low + 1 : high + 1], taken))
+    top = int(best.max())
+    matched = -(-top // unit)
+    return matched, matched * unit - top
+
+
+def one_of_each(matches: set[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Of matches of a template that overlap by more than half, the fullest and then the tightest."""
+    kept: list[tuple[int, int, int, int]] = []
+    for a, b, matched, template in sorted(matches, key=lambda m: (-m[2], m[1] - m[0], m)):
+        if not any(t == template and 2 * (min(b, y) - max(a, x) + 1) > min(b - a, y - x) + 1 for x, y, _, t in kept):
+            kept.append((a, b, matched, template))
+    return kept
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = LICENSE_TEXTS, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -121,18 +127,22 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = LICENSE_TEXTS, mi
                 words, row, starts, stops = word_hashes(data, bounds)
                 edges = np.searchsorted(row, np.arange(stop - first + 1))
                 found: dict[int, set[tuple[int, int, int, int]]] = defaultdict(set)
-                for template, at, place in index.candidates(words, row):
+                for template, at, hit, place in index.candidates(words, row):
                     low, high = int(edges[at]), int(edges[at + 1])
-                    begin = max(low, place * BAND - BAND)
-                    wanted = index.words[template]
-                    window = words[begin : min(high, begin + len(wanted) + 4 * BAND)].tolist()
-                    phrases = index.phrases[template]
-                    if not all(contains(window, p) for p in phrases):
+                    after = hit + GRAM_WORDS
+                    wanted, phrases = index.words[template], index.phrases[template]
+                    begin = max(low, hit - place - 2 * BAND)
+                    end = min(high, hit - place + len(wanted) + 2 * BAND)
+                    window = words[begin:end].tolist()
+                    if after > high or not all(contains(window, p) for p in phrases):
                         continue
-                    matched, a, b = align(wanted, window, place * BAND - begin)
-                    if matched >= min_coverage * len(wanted) and all(contains(window[a : b + 1], p) for p in phrases):
-                        found[at].add((begin + a, begin + b, matched, template))
-                for at, matches in found.items():
+                    left, n_left = extend(wanted[:place][::-1], words[begin:hit][::-1])
+                    right, n_right = extend(wanted[place + GRAM_WORDS :], words[after:end])
+                    a, b, matched = hit - n_left, after + n_right - 1, left + GRAM_WORDS + right
+                    if matched >= min_coverage * len(wanted) and all(contains(window[a - begin : b + 1 - begin], p) for p in phrases):
+                        found[at].add((a, b, matched, template))
+                for at, overlapping in found.items():
+                    matches = one_of_each(overlapping)
                     for a, b, matched, template in matches:
                         wider = any(x <= a and b <= y and (m, -t) > (matched, -template) for x, y, m, t in matches)
                         if not wider:

@@ -284,6 +284,12 @@ def test_related_licenses_are_told_apart(spark):
     assert sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(df).collect()) == list(enumerate(wanted))
 
 
+def test_neighbouring_notices_have_their_own_rows(spark):
+    text = "After all, the text is ours. All rights reserved. Printed in spring. All rights reserved."
+    found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r["start"], text[r["start"] : r["stop"]]) for r in found] == [(29, "All rights reserved"), (69, "All rights reserved")]
+
+
 def test_recurring_lines_go_but_one_copy_stays(spark, docs, empty):
     # Made-up page footers whose number and name vary.
     names = "Ann Bob Cid Dee Eva Fay".split()
