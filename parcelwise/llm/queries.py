@@ -1,4 +1,5 @@
-"""Training-data jobs over a folder of tables: ``documents``, ``pages``, ``benchmark`` and ``labels``.
+"""Training-data jobs over a folder of tables: ``documents``, ``embeddings``, ``pages``,
+``benchmark`` and ``labels``.
 
 Every function takes the session and the folder and reads whole tables. Tokenizer files come
 from the folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -6,12 +7,27 @@ from the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import decontaminate, licenses, line_templates, packing, quality, sharding, simhash, suffixes, tokens, url_policy
+from parcelwise.llm import (
+    decontaminate,
+    licenses,
+    line_templates,
+    packing,
+    quality,
+    ranked_search,
+    sharding,
+    simhash,
+    suffixes,
+    tokens,
+    url_policy,
+    vector_codes,
+)
+from parcelwise.llm.stored import stored
 
 MAX_TOKENS = 2048
 SHARDS = 40
@@ -96,3 +112,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(
         read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
     )
+
+
+def vector_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 8-byte code for each vector, with what it loses, by itself and over all vectors of its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    codes = stored(vector_codes.encode_vectors(vectors, codebooks), "vector-codes")
+    by_label = stored(codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return ranked_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
