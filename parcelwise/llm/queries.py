@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.llm import (
+    best_fit,
     decontaminate,
     licenses,
     line_templates,
@@ -129,3 +130,8 @@ def vector_codes_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty documents that rank highest for each benchmark item."""
     return ranked_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def fewest_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences of 4,096 tokens as possible, uncut unless longer."""
+    return best_fit.pack_whole_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
