@@ -23,6 +23,12 @@ def normalize_address(address: Column) -> Column:
     return F.upper(F.regexp_replace(strip_space(address), f"{UNICODE_SPACE_CLASS}+", " "))
 
 
+def account_address() -> Column:
+    """An assessment's address from house number and street; null if one is missing or blank."""
+    blank = (strip_space("house_number") == "") | (strip_space("street_name") == "")
+    return F.when(~blank, normalize_address(F.concat_ws(" ", "house_number", "street_name")))
+
+
 def property_permit_history(properties: DataFrame, permits: DataFrame) -> DataFrame:
     """Permits declared at each property's address, in all and since its assessment.
 
@@ -37,12 +43,10 @@ def property_permit_history(properties: DataFrame, permits: DataFrame) -> DataFr
         F.sum("n").alias("n_permits"), F.sum("value").alias("value"), F.max("issued_date").alias("last_issued_date"),
         F.collect_list(F.struct("issued_date", "n")).alias("issued"),
     )
-    blank = (strip_space("house_number") == "") | (strip_space("street_name") == "")
-    address = F.when(~blank, normalize_address(F.concat_ws(" ", "house_number", "street_name")))
     since = F.aggregate(
         F.filter("issued", lambda day: day["issued_date"] > F.col("received_at")), F.lit(0).cast("long"), lambda n, day: n + day["n"]
     )
-    return properties.withColumn("address", address).join(by_address, "address", "left").select(
+    return properties.withColumn("address", account_address()).join(by_address, "address", "left").select(
         "account_number", "address", "assessed_value", F.coalesce("n_permits", F.lit(0)).alias("n_permits"),
         F.coalesce("value", F.lit(0.0)).alias("total_permit_value"), "last_issued_date",
         F.coalesce(since, F.lit(0)).alias("n_permits_since"),
@@ -88,21 +92,22 @@ def nearby_permit_activity(properties: DataFrame, permits: DataFrame, distance_m
 
 # DuckDB statements computing the same relations from the raw tables.
 _CURRENT_PERMITS_SQL = PERMITS_SQL.replace("FROM permit_records", f"FROM ({LATEST_PERMIT_VERSIONS_SQL}) latest")
+CURRENT_PERMITS_BY_NUMBER_SQL = _CURRENT_PERMITS_SQL.replace("CAST(row_number() OVER () AS BIGINT) AS permit_id,", "permit_number,")
 _CURRENT_PROPERTIES_SQL = PROPERTIES_SQL.replace(
     "CAST(row_number() OVER () AS BIGINT) AS property_id,", "received_at,"
 ).replace("FROM assessment_records", f"FROM ({LATEST_ASSESSMENT_VERSIONS_SQL}) latest")
 
 
-def _address_sql(expr: str) -> str:
+def address_sql(expr: str) -> str:
     return f"upper(trim(regexp_replace({expr}, '{UNICODE_SPACE_CLASS}+', ' ', 'g')))"
 
 
 PROPERTY_PERMIT_HISTORY_SQL = f"""
-WITH permits AS (SELECT {_address_sql("raw_address")} AS address, issued_date, project_value FROM ({_CURRENT_PERMITS_SQL})),
+WITH permits AS (SELECT {address_sql("raw_address")} AS address, issued_date, project_value FROM ({_CURRENT_PERMITS_SQL})),
 accounts AS (
     SELECT account_number, assessed_value, received_at,
-           CASE WHEN {_address_sql("house_number")} <> '' AND {_address_sql("street_name")} <> ''
-                THEN {_address_sql("house_number || ' ' || street_name")} END AS address
+           CASE WHEN {address_sql("house_number")} <> '' AND {address_sql("street_name")} <> ''
+                THEN {address_sql("house_number || ' ' || street_name")} END AS address
     FROM ({_CURRENT_PROPERTIES_SQL})
 )
 SELECT a.account_number, a.address, any_value(a.assessed_value) AS assessed_value, count(p.address) AS n_permits,

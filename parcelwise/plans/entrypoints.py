@@ -2,7 +2,8 @@
 and returns the result of one job or report as a DataFrame.
 
 ``data_dir`` holds ``permit_records.parquet``, ``assessment_records.parquet`` and
-``neighbourhood_profiles.parquet``. Jobs that write tables or files put them under the
+``neighbourhood_profiles.parquet``; jobs on progress messages also read
+``permit_status_records.parquet``. Jobs that write tables or files put them under the
 storage root named by the session (see :mod:`parcelwise.config`).
 """
 
@@ -16,12 +17,15 @@ from parcelwise.config import run_folder
 from parcelwise.operators import (
     cleaning,
     clustering,
+    history,
     locations,
     marts,
     quality,
     reports,
     sampling,
+    similar_texts,
     sketches,
+    summaries,
     trends,
     valuation,
     versions,
@@ -200,6 +204,36 @@ def nearby_permit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.nearby_permit_activity(_current_properties(spark, data_dir), _current_permits(spark, data_dir))
 
 
+# --- what was known when, and links between records ---------------------------------------
+
+
+def permit_assessment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = versions.latest_per_key(tables.permit_records(spark, data_dir), "permit_number")
+    records = tables.assessment_records(spark, data_dir)
+    return history.permit_assessment_as_of(
+        cleaning.clean_permit_columns(latest, keep=("permit_number",)), _current_properties(spark, data_dir),
+        cleaning.clean_property_columns(records, keep=("received_at",)),
+    )
+
+
+def property_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = tables.assessment_records(spark, data_dir)
+    return history.property_stock_history(cleaning.clean_property_columns(records, keep=("received_at",)))
+
+
+def status_message_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = versions.latest_per_key(tables.permit_records(spark, data_dir), "permit_number")
+    return similar_texts.status_message_links(tables.permit_status_records(spark, data_dir), latest)
+
+
+def permit_range_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores one summary per month of arrival, then answers every range of months from these."""
+    records = cleaning.clean_permit_columns(tables.permit_records(spark, data_dir), keep=("permit_number", "received_at"))
+    folder = run_folder(spark, "permit_summaries")
+    summaries.monthly_summaries(records).write.parquet(folder)
+    return summaries.range_statistics(spark.read.parquet(folder))
+
+
 # --- sketches --------------------------------------------------------------------------
 
 

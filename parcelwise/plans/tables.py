@@ -16,6 +16,10 @@ def permit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, data_dir, "permit_records")
 
 
+def permit_status_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw_table(spark, data_dir, "permit_status_records")
+
+
 def assessment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, data_dir, "assessment_records")
 

@@ -32,6 +32,14 @@ RAW_PERMITS = _schema(
     ("source_file", StringType()),
 )
 
+RAW_STATUS_MESSAGES = _schema(
+    ("permit_number", StringType()),
+    ("address", StringType()),
+    ("status", StringType()),
+    ("status_date", StringType()),
+    ("received_at", TimestampNTZType()),
+)
+
 RAW_ASSESSMENTS = _schema(
     ("account_number", LongType()),
     ("house_number", StringType()),
@@ -114,5 +122,6 @@ __all__ = [
     "RAW_ASSESSMENTS",
     "RAW_PERMITS",
     "RAW_PROFILES",
+    "RAW_STATUS_MESSAGES",
     "TABLES",
 ]

@@ -17,6 +17,7 @@ SOURCE_ROW_COL = "_src_row"
 
 RAW_SCHEMAS = {
     "permit_records": schemas.RAW_PERMITS,
+    "permit_status_records": schemas.RAW_STATUS_MESSAGES,
     "assessment_records": schemas.RAW_ASSESSMENTS,
     "neighbourhood_profiles": schemas.RAW_PROFILES,
 }
@@ -43,7 +44,7 @@ def read_raw(spark: SparkSession, path: str, schema: StructType, with_position:
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str, with_position: bool = False) -> DataFrame:
-    """Read raw table ``name`` (``permit_records``, ``assessment_records`` or ``neighbourhood_profiles``)."""
+    """Read raw table ``name`` from a folder of them."""
     return read_raw(spark, table_path(data_dir, name), RAW_SCHEMAS[name], with_position)
 
 
