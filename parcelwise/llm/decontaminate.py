@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm import textbytes as tb
+from parcelwise.llm.columns import free_names
 
 WINDOW_WORDS = 10
 # Bytes of benchmark text for one automaton; its patterns need about a hundred times as much memory.
@@ -177,5 +178,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     scanners = _scanners(benchmark)
     if len(scanners) == 1:
         return tb.filter_rows(docs, scanners[0], lambda hits: pc.equal(hits.column("n_hit"), 0))
-    hits = _hits_by_text(docs, scanners).select(F.col("text_key").alias("_text_key"))
-    return docs.join(hits, _text_key() == F.col("_text_key"), "left_anti")
+    [name] = free_names(docs, "hit_text_key")
+    hits = _hits_by_text(docs, scanners).select(F.col("text_key").alias(name))
+    return docs.join(hits, _text_key() == F.col(name), "left_anti")

@@ -16,9 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.lineage import checkpointed
+from parcelwise.llm.columns import columns_but, free_names
 
 # A template is boilerplate when it occurs in this many documents.
 MIN_DOCUMENTS = 5
+# People write the same short line by themselves, so one of fewer than OPEN_WORDS words must
+# also occur in this share of all documents.
+SHORT_SHARE = 0.005
 # A short line's template with open words needs this many times as many.
 OPEN_FACTOR = 10
 # Shorter lines need a letter or digit, and a word that is not a variable field to be generalised.
@@ -62,33 +66,35 @@ def open_templates(words: Column) -> Column:
     return F.when((n >= first) & (n < OPEN_WORDS), opened)
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, short_share: float = SHORT_SHARE) -> DataFrame:
     """Zero-based numbers of the lines to drop, ``lines``, by ``doc_id`` and ``text_key``.
 
     The document with the least id keeps its lines, so one copy of every text remains.
     """
+    docs = docs.filter(F.col("doc_id").isNotNull())
+    widely = short_share * docs.count()
     lines = (
-        docs.filter(F.col("doc_id").isNotNull())
-        .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .select("doc_id", "text_key", "at", "line", masked_words(F.col("line")).alias("words"))
         # The cheap test comes first, so that few lines are split twice.
         .filter(F.col("line").rlike(r"[\p{L}\p{N}]") | (F.size("words") >= SHORT_WORDS))
     )
     words = F.col("words")
+    short = F.size("words") < OPEN_WORDS
     # The line itself is kept only with templates that have open words.
-    lines = checkpointed(lines.select("doc_id", "text_key", "at", F.explode(F.concat(
+    lines = checkpointed(lines.select("doc_id", "text_key", "at", short.alias("short"), F.explode(F.concat(
         F.transform(line_templates(words), lambda t: F.struct(t.alias("template"), F.lit(None).cast("long").alias("line"))),
         F.coalesce(
             F.transform(open_templates(words), lambda t: F.struct(t.alias("template"), F.xxhash64(words).alias("line"))), F.array()
         ),
-    )).alias("found")).select("doc_id", "text_key", "at", "found.*"))
-    new_lines = lines.filter("line is not null").groupBy("template", "line").agg(F.min("doc_id").alias("doc_id"))
+    )).alias("found")).select("doc_id", "text_key", "at", "short", "found.*"))
+    new_lines = lines.filter("line is not null").groupBy("template", "short", "line").agg(F.min("doc_id").alias("doc_id"))
 
     def recurring_in(lines: DataFrame, least: int) -> DataFrame:
         return (
-            lines.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
-            .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("home"))
-            .filter(F.col("documents") >= least)
+            lines.groupBy("template", "short", "doc_id").agg(F.lit(1).alias("one"))
+            .groupBy("template", "short").agg(F.count("*").alias("documents"), F.min("doc_id").alias("home"))
+            .filter((F.col("documents") >= least) & (~F.col("short") | (F.col("documents") >= widely)))
             .select("template", "home")
         )
 
@@ -112,19 +118,16 @@ def without_lines(text: Column, dropped: Column) -> Column:
     return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(dropped)), kept_before)), "\n")
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``docs`` with its boilerplate lines taken out of ``text``, and how many in ``n_dropped``.
+def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, counted_as: str | None = "n_dropped") -> DataFrame:
+    """``docs`` with its boilerplate lines taken out of ``text``, and how many in a new column.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns stay, but one named ``n_dropped`` is
-    replaced. A text may become empty; its row stays. Null texts stay null, and rows without
-    an id keep all lines. Repeated rows are one document.
+    ``docs`` has ``doc_id`` and ``text``; other columns stay, but one with the name of the new
+    column is replaced. Without a name for it there is none. A text may become empty; its row
+    stays. Null texts stay null, and rows without an id keep all lines. Repeated rows are one document.
     """
-    found = recurring_lines(docs.select(F.col("doc_id"), F.col("text")), min_documents).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("lines").alias("_lines")
-    )
-    joined = docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_text_key")), "left")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_lines")))
-    return joined.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "n_dropped"],
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped"),
-    )
+    doc_id, text_key, lines = free_names(docs, "line_doc_id", "line_text_key", "dropped_lines")
+    found = recurring_lines(docs.select("doc_id", "text"), min_documents).toDF(doc_id, text_key, lines)
+    joined = docs.join(found, (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64("text") == F.col(text_key)), "left")
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col(lines)))
+    counts = [F.coalesce(F.size(lines), F.lit(0)).alias(counted_as)] if counted_as else []
+    return joined.withColumn("text", text).select(*columns_but(docs, *[counted_as] * len(counts)), *counts)

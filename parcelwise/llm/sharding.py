@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parcelwise.lineage import checkpointed
+from parcelwise.llm.columns import columns_but, free_names
 
 ROW_BYTES = 16
 # A boundary may miss its place by this share of a shard.
 TOLERANCE = 0.001
 # Bits of the key that each refinement looks at.
 PROBE_BITS = 14
+# Bits of the key that differ between equal texts, and the share of a shard that may move to keep these together.
+GROUP_BITS = 32
+GROUP_SHARE = 0.02
 # Rows of a shard are numbered in this many even cells, so that no task numbers a whole shard.
 CELLS = 1024
 
@@ -64,28 +68,46 @@ def splitters(sizes: DataFrame, shards: int, tolerance: float = TOLERANCE) -> li
     return [min(found.get(shard, (1 << 63) - 1), (1 << 63) - 1) for shard in range(1, shards)]
 
 
-def shard_documents(docs: DataFrame, shards: int, tolerance: float = TOLERANCE) -> DataFrame:
+def around_groups(sizes: DataFrame, starts: list[int], allowed: float) -> list[int]:
+    """``starts``, each moved out of a group of equal texts, to its nearer edge, if at most ``allowed`` bytes change shard."""
+    if not starts:
+        return starts
+    group = F.shiftright("key", GROUP_BITS)
+    inside = lambda start, side: F.coalesce(F.sum(F.when((group == start >> GROUP_BITS) & side, F.col("size"))), F.lit(0))
+    moved = sizes.agg(F.struct(*[inside(s, F.col("key") < s).alias(f"s{i}") for i, s in enumerate(starts)]).alias("below"),
+                      F.struct(*[inside(s, F.col("key") >= s).alias(f"s{i}") for i, s in enumerate(starts)]).alias("above")).first()
+    return [
+        start if min(below, above) > allowed else min(((start >> GROUP_BITS) + (below > above)) << GROUP_BITS, (1 << 63) - 1)
+        for start, below, above in zip(starts, moved["below"], moved["above"], strict=True)
+    ]
+
+
+def shard_documents(docs: DataFrame, shards: int, tolerance: float = TOLERANCE, group_share: float = GROUP_SHARE) -> DataFrame:
     """``docs`` with its rows' ``size``, ``shard`` and ``slot``, spread out by shard.
 
     ``docs`` has ``doc_id`` and ``text``; other columns stay as they are, but a column
     named ``size``, ``shard`` or ``slot`` is replaced. A null text counts ``ROW_BYTES`` only.
-    Slots number a shard's rows from zero without gaps. Repeated rows each get a slot.
+    Equal texts share a shard, unless keeping them together would make it larger or smaller
+    by more than ``group_share``. Slots number a shard's rows from zero without gaps. Repeated
+    rows each get a slot.
     """
+    key, cell, rows, before, place = free_names(docs, "sort_key", "cell", "cell_rows", "rows_before", "cell_place")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long")
-    key = sort_key(F.col("doc_id"), F.col("text"))
-    keys = checkpointed(docs.select(key.alias("_key"), size.alias("size")))
-    starts = splitters(keys.withColumnRenamed("_key", "key"), shards, tolerance)
+    sorted_by = sort_key(F.col("doc_id"), F.col("text"))
+    keys = checkpointed(docs.select(sorted_by.alias("key"), size.alias("size")))
+    starts = splitters(keys, shards, tolerance)
+    total = keys.agg(F.sum("size")).first()[0] or 0
     shard = F.lit(0)
-    for start in starts:
-        shard = shard + (F.col("_key") >= start).cast("int")
-    place = {"shard": shard, "_cell": F.pmod(F.xxhash64("_key"), F.lit(CELLS)).cast("int")}
+    for start in around_groups(keys, starts, group_share * total / shards):
+        shard = shard + (F.col(key) >= start).cast("int")
+    placed = {"shard": shard, cell: F.pmod(F.xxhash64(key), F.lit(CELLS)).cast("int")}
     # At most shards * CELLS rows, whatever the data.
-    cells = keys.withColumns(place).groupBy("shard", "_cell").agg(F.count("*").alias("_rows"))
-    before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.select("shard", "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("shard", "_cell").orderBy("_key", "doc_id")
-    numbered = docs.withColumns({"size": size, "_key": key}).withColumns(place).withColumn("_place", F.row_number().over(inside))
-    return numbered.join(F.broadcast(cells), ["shard", "_cell"]).select(
-        *[c for c in docs.columns if c not in ("size", "shard", "slot")],
-        "size", "shard", (F.col("_before") + F.col("_place") - 1).cast("long").alias("slot"),
+    cells = keys.withColumnRenamed("key", key).withColumns(placed).groupBy("shard", cell).agg(F.count("*").alias(rows))
+    earlier = Window.partitionBy("shard").orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.select("shard", cell, F.coalesce(F.sum(rows).over(earlier), F.lit(0)).alias(before))
+    inside = Window.partitionBy("shard", cell).orderBy(key, "doc_id")
+    numbered = docs.select(*columns_but(docs, "size", "shard", "slot"), size.alias("size"), sorted_by.alias(key))
+    numbered = numbered.withColumns(placed).withColumn(place, F.row_number().over(inside))
+    return numbered.join(F.broadcast(cells), ["shard", cell]).select(
+        *columns_but(docs, "size", "shard", "slot"), "size", "shard", (F.col(before) + F.col(place) - 1).cast("long").alias("slot"),
     )

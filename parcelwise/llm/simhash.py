@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.lineage import checkpointed
+from parcelwise.llm.columns import free_names
 from parcelwise.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -256,5 +257,6 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
 
     Rows that share that id stay together, and so do rows without an id if no other row is near.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    [name] = free_names(docs, "kept_id")
+    kept = near_duplicates(docs, shingle_words, max_bits).select(F.col("component_id").alias(name)).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")

@@ -126,4 +126,6 @@ def filter_rows(docs: DataFrame, scan: Scan, kept: Callable[[pa.RecordBatch], pa
             verdicts = [kept(part) for part in judged]
             yield batch.filter(pa.concat_arrays(verdicts)) if verdicts else batch
 
-    return docs.mapInArrow(keep, docs.schema)
+    # By number, since a name with a dot in it can't be passed on.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return numbered.mapInArrow(keep, numbered.schema).toDF(*docs.columns)

@@ -1,9 +1,9 @@
 """Token counts of whole texts, huge ones included.
 
-Words are encoded once per worker and remembered, because white space always ends a token.
-A huge text is encoded in overlapping chunks. Two neighbouring chunks are spliced at a word
-start inside their overlap where both encodings begin a token and agree on the tokens that
-follow; if there is none, the overlap is widened until there is one or the text ends.
+Where a blank always ends a token, words are encoded once per worker and remembered. A huge
+text is encoded in overlapping chunks. Two neighbouring chunks are spliced at a word edge
+inside their overlap where both encodings begin a token and agree on the tokens that follow;
+if there is none, the overlap is widened until there is one or the text ends.
 """
 
 from __future__ import annotations
@@ -22,16 +22,33 @@ AGREEING_TOKENS = 3
 # A worker forgets its words when it knows this many (about 100 bytes each).
 KNOWN_WORDS = 1_000_000
 
-WORD_START = re.compile(r"(?<=[ \n\t])[^\s]")
+WORD_EDGE = re.compile(r"(?<=[ \n\t])\S|(?<=\S)[ \n\t]")
+# Tells whether a blank ends every token: words before and after blanks, signs and digits.
+PROBE = "a  b a. 1 é a"
 COUNTS = "doc_id long, n_bytes long, n_tokens long"
 
 
-def read_tokenizer(path: str) -> str:
-    """The tokenizer file's JSON, read where the job starts and sent along with its tasks."""
+def read_tokenizer(path: str) -> str | bytes:
+    """The tokenizer file, read where the job starts and sent along with its tasks; bytes for a ``.model`` file."""
+    if path.endswith(".model"):
+        with open(path, "rb") as file:
+            return file.read()
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
+class PieceCounter:
+    """Counts the tokens that ``sentencepiece`` gives for a text; it takes time in proportion to the text's length."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        self._processor = SentencePieceProcessor(model_proto=model)
+
+    def count_batch(self, texts: list[str]) -> list[int]:
+        return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]
+
+
 class TokenCounter:
     """Counts the tokens the ``tokenizers`` library gives for a text."""
 
@@ -44,8 +61,12 @@ class TokenCounter:
         self._tokenizer.no_padding()
         self._known: dict[str, int] = {}
         self._huge, self._overlap = huge_chars, overlap_chars
+        parts = [self._encode(part).ids for part in PROBE.split(" ")]
+        self._by_word = self._encode(PROBE).ids == [number for ids in parts for number in ids]
 
     def count_batch(self, texts: list[str]) -> list[int]:
+        if not self._by_word:
+            return [self.count_spliced(text) for text in texts]
         words = [text.split(" ") if len(text) <= self._huge else None for text in texts]
         known = self._known
         if len(known) > KNOWN_WORDS:
@@ -81,7 +102,7 @@ class TokenCounter:
     @staticmethod
     def _common_boundary(text, left, start, stop, right, next_start, next_stop) -> tuple[int, int] | None:
         """Tokens of ``left`` and of ``right`` before a boundary that both encodings share."""
-        for found in WORD_START.finditer(text, next_start + 1, min(stop, next_stop)):
+        for found in WORD_EDGE.finditer(text, next_start + 1, min(stop, next_stop)):
             at = found.start()
             i, j = left.char_to_token(at - start), right.char_to_token(at - next_start)
             if i is None or j is None:
@@ -93,21 +114,24 @@ class TokenCounter:
         return None
 
 
-_counters: dict[int, TokenCounter] = {}
+_counters: dict[int, TokenCounter | PieceCounter] = {}
 
 
-def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str | bytes) -> DataFrame:
     """Bytes and tokens of every row of ``docs`` (``doc_id``, ``text``); null and empty texts have none.
 
+    ``tokenizer`` is what ``read_tokenizer`` gives for a ``.json`` or ``.model`` file.
+
     Special tokens written out in a text count as the library's default has it. Repeated
     rows are counted separately, and other columns are ignored.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(shipped.value)
         if key not in _counters:
-            _counters[key] = TokenCounter(shipped.value)  # workers are reused, and so are their words
+            kind = PieceCounter if isinstance(shipped.value, bytes) else TokenCounter
+            _counters[key] = kind(shipped.value)  # workers are reused, and so are their words
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from parcelwise.llm import decontaminate, licenses, line_templates, packing, quality, sharding, simhash, suffixes, tokens
 from parcelwise.llm.components import connected_components
@@ -145,6 +146,25 @@ def test_token_counts_equal_the_library(docs, empty):
         assert spliced.count_spliced(text) == len(library.encode(text, add_special_tokens=False))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_token_counts_where_blanks_belong_to_tokens(docs, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith("json"):
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_file(path)
+        count = lambda text: len(library.encode(text, add_special_tokens=False))
+        spliced = tokens.TokenCounter(tokens.read_tokenizer(path), huge_chars=150, overlap_chars=12)
+        for text in [*filter(None, TEXTS[:13]), "x" * 999, "a  b\n\n  c " * 90]:
+            assert spliced.count_spliced(text) == count(text)
+    else:
+        from sentencepiece import SentencePieceProcessor
+
+        count = lambda text: len(SentencePieceProcessor(model_file=path).encode(text))
+    found = by_id(tokens.count_tokens(docs, tokens.read_tokenizer(path)))
+    assert [found[i]["n_tokens"] for i in range(len(TEXTS))] == [count(text or "") for text in TEXTS]
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
@@ -250,6 +270,13 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and sorted(slots) == list(range(8))
     assert max(size.values()) - min(size.values()) <= 2 * max(r["size"] for r in placed) + 0.002 * sum(size.values()) / 8
     assert sharding.shard_documents(docs, 40).count() == len(TEXTS) + 1
+    # Copies share a shard unless there are too many of them.
+    copies = [(i, f"text {i // 4 if i < 8_000 else 0} " + "x" * 20) for i in range(10_000)]
+    placed = sharding.shard_documents(spark.createDataFrame(copies, "doc_id long, text string"), 8)
+    shards_of = {r["text"]: r["n"] for r in placed.groupBy("text").agg(F.count_distinct("shard").alias("n")).collect()}
+    assert shards_of.pop(copies[0][1]) > 1 and set(shards_of.values()) == {1}
+    sizes = [r["bytes"] for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.03 * min(sizes)
     assert sharding.shard_documents(empty, 40).count() == 0
 
 
@@ -313,6 +340,16 @@ def test_short_recurring_lines_go(spark):
     assert all(found[i]["text"] == f"{i}.5\n\n---" and found[i]["n_dropped"] == 4 for i in range(1, 6))
 
 
+@pytest.mark.parametrize("size", [1_000, 10_000])
+def test_short_lines_are_judged_by_their_share_of_documents(spark, size):
+    # Made-up documents: one in a hundred has a menu line, one in a thousand the same answer by chance.
+    lines = F.concat_ws("\n", F.concat(F.lit("text "), F.md5(F.col("id").cast("string"))), F.when(F.col("id") % 100 == 0, "Back to the menu"),
+                        F.when(F.col("id") % 1000 == 1, "Yes of course."))
+    found = line_templates.drop_recurring_lines(spark.range(size).select(F.col("id").alias("doc_id"), lines.alias("text")))
+    assert found.filter("text LIKE '%menu'").count() == 1
+    assert found.filter("text LIKE '%course.'").count() == size // 1000
+
+
 def test_short_lines_with_a_varying_name_go(spark):
     # Made-up bylines with invented names, a much-repeated line, and a sentence that begins like it.
     names = [f"{a}{b} {b}{a}" for a in ("An", "Bo", "Cy", "Di", "Ed", "Fa", "Gu", "Ha") for b in ("la", "mi", "no", "ru", "se", "ta", "vo")]
