@@ -22,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts; every document stays."""
-    cleaned = line_templates.drop_recurring_lines(docs).select(docs.columns)
+    cleaned = line_templates.drop_recurring_lines(docs, counted_as=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
