@@ -339,6 +339,10 @@ def neighbourhood_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_jobs.cluster_neighbourhoods(spark, tables.mart(spark, data_dir))
 
 
+def cluster_transition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_jobs.cluster_transition_report(tables.permit_records(spark, data_dir), tables.assessment_records(spark, data_dir))
+
+
 def cluster_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = checkpointed(tables.mart(spark, data_dir))
     return model_jobs.forecast_cluster_permits(spark, mart, model_jobs.cluster_neighbourhoods(spark, mart))

@@ -1,15 +1,14 @@
 """Incremental refresh of the stored mart as monthly permit files land.
 
-The store keeps additive monthly figures, so a file changes only the months it has records
-for. The new figures and the name of the file that brought them are published in one step:
-a refresh that broke off can be repeated, and no file counts twice.
+The store keeps the additive monthly figures of each source file, so a file changes only the
+months it has records for. A refresh that broke off can be repeated, and no file counts twice.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -18,7 +17,8 @@ from parcelwise.operators.cleaning import clean_permit_columns
 from parcelwise.operators.marts import (
     MONTH_KEYS, finish_monthly, monthly_parts, neighbourhood_monthly, properties_by_neighbourhood,
 )
-from parcelwise.sources.keyed_store import applied_batches, merge_into_store, read_store
+from parcelwise.sources.storage import path_exists
+from parcelwise.sources.upserts import apply_batch, read_current
 
 PARTS_SCHEMA = StructType([
     StructField("neighborhood", StringType()), StructField("year", LongType()), StructField("month_number", LongType()),
@@ -27,11 +27,26 @@ PARTS_SCHEMA = StructType([
 ])
 
 
-def apply_file(spark: SparkSession, records: DataFrame, source_file: str, store: str) -> None:
-    """Add the permit ``records`` of one source file to the months they belong to, once."""
-    month = F.coalesce(F.col("year") * 100 + F.col("month_number"), F.lit(-1))
-    parts = monthly_parts(clean_permit_columns(records))
-    merge_into_store(spark, store, parts, MONTH_KEYS, mode="add", bucket=month, batch_name=source_file)
+def _month() -> Column:
+    return F.coalesce(F.col("year") * 100 + F.col("month_number"), F.lit(-1))
+
+
+def add_to_months(spark: SparkSession, permits: DataFrame, batch: str, store: str) -> None:
+    """Add typed ``permits`` to the months they belong to; a ``batch`` counts once."""
+    sums = [F.sum(c).alias(c) for c in PARTS_SCHEMA.fieldNames() if c not in MONTH_KEYS]
+    apply_batch(spark, store, monthly_parts(permits), batch, _month(), lambda rows: rows.groupBy(*MONTH_KEYS, "part").agg(*sums))
+
+
+def monthly_figures(spark: SparkSession, store: str) -> DataFrame:
+    return finish_monthly(read_current(spark, store, PARTS_SCHEMA))
+
+
+def applied_files(spark: SparkSession, store: str) -> list[str]:
+    """Source files applied so far, in name order."""
+    folder = f"{store}/applied"
+    if not path_exists(spark, folder):
+        return []
+    return sorted(row[0] for row in spark.read.schema("source_file string").parquet(folder).collect())
 
 
 def refresh_mart(spark: SparkSession, landing: str, store: str, properties: DataFrame) -> DataFrame:
@@ -42,13 +57,13 @@ def refresh_mart(spark: SparkSession, landing: str, store: str, properties: Data
     rows). Returns the mart as of now.
     """
     records = spark.read.schema(schemas.RAW_PERMITS).parquet(landing)
-    done = set(applied_batches(spark, store))
+    done = set(applied_files(spark, store))
     waiting = defaultdict(list)  # the Parquet files that hold each source file
     for row in records.select("source_file", "_metadata.file_path").distinct().collect():
         if row["source_file"] not in done:
             waiting[row["source_file"]].append(row["file_path"])
     for source_file in sorted(waiting):
         own = spark.read.schema(schemas.RAW_PERMITS).parquet(*waiting[source_file])
-        apply_file(spark, own.filter(F.col("source_file") == source_file), source_file, store)
-    monthly = finish_monthly(read_store(spark, store, PARTS_SCHEMA))
-    return neighbourhood_monthly(monthly, properties_by_neighbourhood(properties))
+        add_to_months(spark, clean_permit_columns(own.filter(F.col("source_file") == source_file)), source_file, store)
+        spark.createDataFrame([(source_file,)], "source_file string").coalesce(1).write.mode("append").parquet(f"{store}/applied")
+    return neighbourhood_monthly(monthly_figures(spark, store), properties_by_neighbourhood(properties))

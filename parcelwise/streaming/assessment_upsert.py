@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise import schemas
-from parcelwise.sources.keyed_store import merge_into_store, read_store
-from parcelwise.streaming.common import read_arrivals, run
+from parcelwise.plans.versions_job import upsert_latest
+from parcelwise.sources.upserts import read_current
+from parcelwise.streaming.common import batch_name, read_arrivals, run
 
 
 def upsert_assessments(spark: SparkSession, source: str, store: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    """Merge each micro-batch into the keyed store at ``store`` (latest ``received_at`` wins).
+    """Merge each micro-batch into the table at ``store`` (latest ``received_at`` wins).
 
-    The merge reads and rewrites only the hash buckets a batch touches. It is idempotent
-    and order-free, so the at-least-once replay of ``foreachBatch`` after a restart leaves
-    the table as if every record had been applied exactly once.
+    The merge is idempotent and order-free, so the at-least-once replay of ``foreachBatch``
+    after a restart leaves the table as if every record had been applied exactly once.
     """
     arrivals = read_arrivals(spark, source, schemas.RAW_ASSESSMENTS, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(batch.sparkSession, store, batch, ["account_number"], mode="latest")
+        upsert_latest(batch.sparkSession, batch, "account_number", store, batch_name(checkpoint, batch_id))
 
-    writer = arrivals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    run(writer, available_now)
-    return read_store(spark, store, schemas.RAW_ASSESSMENTS)
+    run(arrivals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
+    return read_current(spark, store, schemas.RAW_ASSESSMENTS)

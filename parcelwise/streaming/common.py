@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -37,3 +39,8 @@ def run(writer, available_now: bool = True, processing_time: str | None = None)
         if query.exception() is not None:
             raise query.exception()
     return query
+
+
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch the same after every restart, and apart from those of other streams."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()}-{batch_id}"

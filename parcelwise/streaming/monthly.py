@@ -1,40 +1,26 @@
 """The monthly permit aggregate kept current as records arrive.
 
-A stateful streaming aggregation holds the additive figures of every (neighbourhood,
-year, month) group, so a record that arrives years late updates its own old month. No
-watermark is set: the state is one row per group, which grows with neighbourhoods and
-months, not with records. Each micro-batch emits only the groups it changed (update
-mode), with their full current values, and those rows replace the stored ones. Because
-the values are absolute, replaying a batch after a restart writes the same rows again.
+Each micro-batch adds its figures to the months it has records for, however old. It is
+stored under its own number, so a batch replayed after a restart replaces itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from parcelwise import schemas
 from parcelwise.operators.cleaning import clean_permit_columns
-from parcelwise.operators.marts import MONTH_KEYS, finish_monthly, monthly_parts
-from parcelwise.sources.keyed_store import merge_into_store, read_store
-from parcelwise.streaming.common import read_arrivals, run
-
-MONTHLY_SCHEMA = StructType([
-    StructField("neighborhood", StringType()), StructField("year", LongType()),
-    StructField("month_number", LongType()), StructField("permits_count", LongType()),
-    StructField("total_construction_value", DoubleType()), StructField("avg_construction_value", DoubleType()),
-])
+from parcelwise.plans.refresh import add_to_months, monthly_figures
+from parcelwise.streaming.common import batch_name, read_arrivals, run
 
 
 def stream_monthly(spark: SparkSession, source: str, store: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Keep the monthly aggregate at ``store`` current and return it."""
     arrivals = read_arrivals(spark, source, schemas.RAW_PERMITS, max_files_per_trigger)
-    parts = monthly_parts(clean_permit_columns(arrivals))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(batch.sparkSession, store, finish_monthly(batch), MONTH_KEYS, mode="replace")
+        add_to_months(batch.sparkSession, clean_permit_columns(batch), batch_name(checkpoint, batch_id), store)
 
-    writer = parts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    run(writer, available_now)
-    return read_store(spark, store, MONTHLY_SCHEMA)
+    run(arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
+    return monthly_figures(spark, store)

@@ -11,8 +11,9 @@ from parcelwise.operators.versions import latest_per_key
 from parcelwise.plans import tables
 from parcelwise.operators.marts import neighbourhood_monthly, permits_monthly, properties_by_neighbourhood
 from parcelwise.operators.cleaning import clean_permit_columns
-from parcelwise.plans.refresh import refresh_mart
-from parcelwise.sources import keyed_store
+from parcelwise.plans.refresh import applied_files, refresh_mart
+from parcelwise.plans.versions_job import upsert_latest_permits
+from parcelwise.sources import upserts
 from parcelwise.streaming.assessment_upsert import upsert_assessments
 from parcelwise.streaming.monthly import stream_monthly
 from parcelwise.streaming.permit_ingest import ingest_permits
@@ -82,51 +83,66 @@ def test_refresh_equals_a_full_build_after_each_file(spark, small_dir):
         stored = refresh_mart(spark, landing, where, props)
         so_far = clean_permit_columns(records.filter(F.col("source_file").isin(files[:n])))
         assert same(stored, neighbourhood_monthly(permits_monthly(so_far), figures))
-    assert keyed_store.applied_batches(spark, where) == files
+    assert applied_files(spark, where) == files
     # The same source file lands again elsewhere: it was applied, so nothing changes.
     records.filter(F.col("source_file") == files[0]).write.parquet(os.path.join(landing, "_file=again"))
     assert same(refresh_mart(spark, landing, where, props), stored)
 
 
-def test_refresh_repeats_a_file_that_broke_off(spark, small_dir, monkeypatch):
+@pytest.fixture
+def breaks_off(monkeypatch):
+    """Lets the write to a table's folder of that name fail once, after it has removed what was there."""
+    whole = upserts._overwrite
+
+    def breaking(folder_name):
+        def overwrite(df, folder, *by):
+            if folder.endswith(folder_name):
+                monkeypatch.setattr(upserts, "_overwrite", whole)
+                whole(df.limit(1), folder, *by)
+                raise OSError("the machine went away")
+            whole(df, folder, *by)
+
+        monkeypatch.setattr(upserts, "_overwrite", overwrite)
+
+    return breaking
+
+
+@pytest.mark.parametrize("at", ["batches", "current"])
+def test_refresh_repeats_a_file_that_broke_off(spark, small_dir, breaks_off, at):
     work = tempfile.mkdtemp(prefix="refresh-")
     landing, where = os.path.join(work, "landing"), os.path.join(work, "state")
     records, props = tables.permit_records(spark, small_dir), tables.property_rows(spark, small_dir)
     newest = records.agg(F.max("source_file")).first()[0]
     land(records.filter(F.col("source_file") == newest), landing)
-
-    def fail(*_):
-        raise OSError("the machine went away")
-
-    with monkeypatch.context() as broken:
-        broken.setattr("parcelwise.sources.keyed_store.publish_text", fail)
-        with pytest.raises(OSError):
-            refresh_mart(spark, landing, where, props)
+    breaks_off(at)
+    with pytest.raises(OSError):
+        refresh_mart(spark, landing, where, props)
+    assert applied_files(spark, where) == []
     rows = clean_permit_columns(records.filter(F.col("source_file") == newest))
     assert same(refresh_mart(spark, landing, where, props), neighbourhood_monthly(permits_monthly(rows), properties_by_neighbourhood(props)))
 
 
-def test_store_survives_a_merge_that_broke_off(spark, small_dir, monkeypatch):
+@pytest.mark.parametrize("at", ["batches", "current"])
+def test_stream_resumes_a_batch_that_broke_off(spark, small_dir, breaks_off, at):
+    work = tempfile.mkdtemp(prefix="upsert-")
+    landing, store, ckpt = (os.path.join(work, p) for p in ("landing", "store", "ckpt"))
+    records = tables.assessment_records(spark, small_dir)
+    half = F.pmod("account_number", F.lit(2))
+    records.filter(half == 0).write.parquet(landing)
+    upsert_assessments(spark, landing, store, ckpt)
+    records.filter(half == 1).write.mode("append").parquet(landing)
+    breaks_off(at)
+    with pytest.raises(Exception, match="the machine went away"):
+        upsert_assessments(spark, landing, store, ckpt)
+    final, expected = upsert_assessments(spark, landing, store, ckpt), latest_per_key(records, "account_number")
+    assert final.count() == expected.count() and final.exceptAll(expected).isEmpty()
+
+
+def test_upserts_in_any_order_keep_the_latest(spark, small_dir):
     store = os.path.join(tempfile.mkdtemp(prefix="store-"), "permits")
     records = tables.permit_records(spark, small_dir)
     late, early = (records.filter(F.pmod(F.xxhash64("source_file"), F.lit(2)) == i) for i in (0, 1))
-    monkeypatch.setattr(keyed_store, "ROWS_PER_BUCKET", 200)
-    merge = lambda rows: keyed_store.merge_into_store(spark, store, rows, ["permit_number"])
-    merge(late)
-    before = keyed_store.read_store(spark, store, records.schema)
-    n = before.count()
-
-    def fail(*_):
-        raise OSError("the machine went away")
-
-    with monkeypatch.context() as broken:
-        broken.setattr(keyed_store, "publish_text", fail)
-        with pytest.raises(OSError):
-            merge(early)
-    assert keyed_store.read_store(spark, store, records.schema).count() == n
-    merge(early)
-    merge(late)
+    for batch in (late, early, late, records.limit(0)):
+        final = upsert_latest_permits(spark, batch, store)
     expected = latest_per_key(records, "permit_number")
-    final = keyed_store.read_store(spark, store, records.schema)
     assert final.count() == expected.count() and final.exceptAll(expected).isEmpty()
-    assert before.count() == n  # readers of an older version are not disturbed
