@@ -155,7 +155,7 @@ def _integral_sql(expr: str) -> str:
     return f"CASE WHEN {d} = floor({d}) THEN try_cast({d} AS BIGINT) END"
 
 
-def _issue_date_sql(expr: str) -> str:
+def issue_date_sql(expr: str) -> str:
     t = _strip_sql(expr)
 
     def g(i: int) -> str:
@@ -181,7 +181,7 @@ def _key_sql(expr: str) -> str:
 PERMITS_SQL = f"""
 SELECT
   CAST(row_number() OVER () AS BIGINT) AS permit_id,
-  {_issue_date_sql("permit_date")} AS issued_date,
+  {issue_date_sql("permit_date")} AS issued_date,
   {_integral_sql("year")} AS year,
   {_integral_sql("month_number")} AS month_number,
   job_category,

@@ -18,8 +18,10 @@ from parcelwise.operators import (
     cleaning,
     clustering,
     history,
+    hot_spots,
     locations,
     marts,
+    permit_patterns,
     quality,
     reports,
     sampling,
@@ -234,6 +236,20 @@ def permit_range_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.range_statistics(spark.read.parquet(folder))
 
 
+def construction_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hot_spots.construction_hot_spots(versions.latest_per_key(tables.permit_records(spark, data_dir), "permit_number"))
+
+
+def work_type_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return permit_patterns.work_type_combinations(_current_permits(spark, data_dir))
+
+
+def permit_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = versions.latest_per_key(tables.permit_records(spark, data_dir), "permit_number")
+    permits = cleaning.clean_permit_columns(latest, keep=("permit_number",))
+    return permit_patterns.permit_completion_times(permits, tables.permit_status_records(spark, data_dir))
+
+
 # --- sketches --------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("permit_records", "assessment_records", "neighbourhood_profiles")
+RAW_TABLES = ("permit_records", "permit_status_records", "assessment_records", "neighbourhood_profiles")
 
 
 @pytest.fixture(scope="session")
