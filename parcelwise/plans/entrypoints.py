@@ -36,7 +36,7 @@ from parcelwise.plans import jobs, model_jobs, tables, valuation_job, versions_j
 from parcelwise.sources import inventory
 from parcelwise.sources.catalog import replace_table
 from parcelwise.sources.raw import table_path
-from parcelwise.streaming import assessment_upsert, monthly, permit_ingest
+from parcelwise.streaming import assessment_upsert, episodes, monthly, permit_ingest, stalled
 
 # --- loading ---------------------------------------------------------------------------
 
@@ -373,6 +373,17 @@ def stream_permit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "permit_records"), f"{root}/permits", f"{root}/checkpoint")
 
 
+def construction_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "construction_episodes")
+    return episodes.construction_episodes(spark, table_path(data_dir, "permit_records"), f"{root}/episodes", f"{root}/checkpoint")
+
+
+def stalled_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stalled_permits")
+    permits, messages = (table_path(data_dir, name) for name in ("permit_records", "permit_status_records"))
+    return stalled.stalled_permits(spark, permits, messages, f"{root}/reports", f"{root}/checkpoint")
+
+
 def stream_permits_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_permits_monthly")
     return monthly.stream_monthly(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -44,3 +45,15 @@ def run(writer, available_now: bool = True, processing_time: str | None = None)
 def batch_name(checkpoint: str, batch_id: int) -> str:
     """Names a micro-batch the same after every restart, and apart from those of other streams."""
     return f"{hashlib.md5(checkpoint.encode()).hexdigest()}-{batch_id}"
+
+
+EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
+
+def to_micros(at: Column) -> Column:
+    """Microseconds since 1970 of a time without zone, whatever the session's zone."""
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), at)
+
+
+def from_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH))
