@@ -115,11 +115,10 @@ PERMIT_FEATURE_COLUMNS = [
 
 def property_features(properties: DataFrame, features: DataFrame) -> DataFrame:
     """Each property row joined to its neighbourhood's permit features (left join, null matches nothing)."""
-    small = broadcast_if_small(features.select("neighborhood", *PERMIT_FEATURE_COLUMNS))
     return properties.select(
         "property_id", "account_number", "neighborhood", "neighborhood_id", "ward", "tax_class",
         "garage", "latitude", "longitude", "assessed_value",
-    ).join(small, "neighborhood", "left").select(
+    ).join(features.select("neighborhood", *PERMIT_FEATURE_COLUMNS), "neighborhood", "left").select(
         "property_id", "account_number", "neighborhood", "neighborhood_id", "ward", "tax_class",
         "garage", "latitude", "longitude", "assessed_value", *PERMIT_FEATURE_COLUMNS,
     )

@@ -2,9 +2,11 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.operators import evaluation, features, marts, quality, reports, sampling, versions
+from parcelwise.sources import catalog
 
 
 def test_permits_monthly_null_value_rules(spark):
@@ -169,3 +171,18 @@ def test_one_hot_from_index_edges(spark):
     assert sorted(single) == [[0.0], [1.0]]
     empty = df.select(features.one_hot_from_index("i", 0).alias("h")).first()["h"]
     assert empty == []
+
+
+def test_rows_with_nulls_are_counted_and_refused(spark):
+    df = spark.createDataFrame([(f"n{i}", None if i % 2 else 1.0, 2.0) for i in range(30)] + [(None, 1.0, None)], "name string, a double, b double")
+    found = quality.rows_with_nulls(df, "name", ["a", "b"], n=3).collect()
+    assert [(r["name"], r["n_rows_with_nulls"]) for r in found] == [("n1", 16), ("n11", 16), ("n13", 16)]
+    with pytest.raises(ValueError, match="null values remain"):
+        quality.require_no_nulls(df, ["a"])
+    whole = df.filter("a is not null and b is not null")
+    assert quality.require_no_nulls(whole, ["a", "b"]) is whole
+
+
+def test_sql_reads_tables_and_views(spark):
+    spark.range(5).createOrReplaceTempView("five_rows")
+    assert catalog.run_sql(spark, "SELECT sum(id) AS total FROM five_rows").first()["total"] == 10

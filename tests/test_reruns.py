@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from parcelwise import schemas
 from parcelwise.operators import valuation
 from parcelwise.operators.features import exact_median
 from parcelwise.plans import entrypoints as q
@@ -102,6 +103,12 @@ def test_permit_csv_files_load_like_the_records(spark, tmp_path):
     assert (two["job_category"], two["work_type"], two["project_value"], two["raw_address"], two["neighborhood"]) == (
         None, None, None, None, "")
     assert null_missing_tokens(df).filter("work_type is null").count() == 1
+    # Files without line breaks in fields load the same when large ones are split.
+    flat = titled.withColumn("Address", F.translate("Address", "\n", " "))
+    flat.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{tmp_path}/flat")
+    columns = [c for c in schemas.PERMITS.fieldNames() if c != "permit_id"]
+    whole, split = (sorted(map(str, jobs.load_permits_csv(spark, f"{tmp_path}/flat", breaks_in_fields=b).select(columns).collect())) for b in (True, False))
+    assert whole == split and len(split) == 2
     titled.drop("Permit Date").coalesce(1).write.option("header", True).csv(f"{tmp_path}/bad")
     with pytest.raises(ValueError, match="permit_date"):
         jobs.load_permits_csv(spark, f"{tmp_path}/bad")
