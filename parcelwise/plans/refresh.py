@@ -65,5 +65,5 @@ def refresh_mart(spark: SparkSession, landing: str, store: str, properties: Data
     for source_file in sorted(waiting):
         own = spark.read.schema(schemas.RAW_PERMITS).parquet(*waiting[source_file])
         add_to_months(spark, clean_permit_columns(own.filter(F.col("source_file") == source_file)), source_file, store)
-        spark.createDataFrame([(source_file,)], "source_file string").coalesce(1).write.mode("append").parquet(f"{store}/applied")
+        spark.range(1, numPartitions=1).select(F.lit(source_file).alias("source_file")).write.mode("append").parquet(f"{store}/applied")
     return neighbourhood_monthly(monthly_figures(spark, store), properties_by_neighbourhood(properties))

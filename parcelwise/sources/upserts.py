@@ -1,8 +1,8 @@
 """Tables kept current batch by batch, as plain partitioned Parquet.
 
-Each batch is written to partitions of its own, so a batch that comes again replaces itself.
-The partitions of the current table that it touches are then made anew from all their
-batches. Whatever breaks off on the way, applying the same batch again restores it.
+Each batch is written to a partition of its own, so a batch that comes again replaces itself.
+The partitions of the current table that it touches are then made anew from the rows that
+all batches have for them. Whatever breaks off on the way, applying the same batch again restores it.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ PART = StructField("part", IntegerType())
 BATCH = StructField("batch", StringType())
 
 
-def _overwrite(df: DataFrame, folder: str, *by: str) -> None:
-    """Replace only the partitions that ``df`` has rows for; large ones are written by several tasks."""
-    df.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(folder)
+def _overwrite(df: DataFrame, folder: str, by: str) -> None:
+    """Replace only the partitions that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(folder)
 
 
 def apply_batch(
@@ -33,12 +33,16 @@ def apply_batch(
     them to partitions by something that rows which belong together share. ``combined`` turns
     the rows of all batches into the current ones and keeps the column ``part``.
     """
-    schema = StructType([*rows.schema.fields, PART, BATCH])
-    _overwrite(rows.withColumns({"part": part.cast("int"), "batch": F.lit(batch)}), f"{path}/batches", "part", "batch")
-    batches = spark.read.schema(schema).parquet(f"{path}/batches")
-    touched = [row["part"] for row in batches.filter(F.col("batch") == batch).select("part").distinct().collect()]
-    if touched:
-        _overwrite(combined(batches.filter(F.col("part").isin(touched)).drop("batch")), f"{path}/current", "part")
+    rows = rows.withColumns({"part": part.cast("int"), "batch": F.lit(batch)})
+    touched = [row["part"] for row in rows.select("part").distinct().collect()]
+    if not touched:
+        return
+    # Sorted, so that readers skip the parts of a batch that they don't need.
+    _overwrite(rows.sortWithinPartitions("part"), f"{path}/batches", "batch")
+    schema = StructType([*rows.schema.fields[:-2], PART, BATCH])
+    stored = spark.read.schema(schema).parquet(f"{path}/batches").filter(F.col("part").isin(touched)).drop("batch")
+    # Large partitions are written by several tasks.
+    _overwrite(combined(stored).hint("rebalance", "part"), f"{path}/current", "part")
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -95,12 +95,12 @@ def breaks_off(monkeypatch):
     whole = upserts._overwrite
 
     def breaking(folder_name):
-        def overwrite(df, folder, *by):
+        def overwrite(df, folder, by):
             if folder.endswith(folder_name):
                 monkeypatch.setattr(upserts, "_overwrite", whole)
-                whole(df.limit(1), folder, *by)
+                whole(df.limit(1), folder, by)
                 raise OSError("the machine went away")
-            whole(df, folder, *by)
+            whole(df, folder, by)
 
         monkeypatch.setattr(upserts, "_overwrite", overwrite)
 
