@@ -93,7 +93,7 @@ def nearby_permit_activity(properties: DataFrame, permits: DataFrame, distance_m
 # DuckDB statements computing the same relations from the raw tables.
 _CURRENT_PERMITS_SQL = PERMITS_SQL.replace("FROM permit_records", f"FROM ({LATEST_PERMIT_VERSIONS_SQL}) latest")
 CURRENT_PERMITS_BY_NUMBER_SQL = _CURRENT_PERMITS_SQL.replace("CAST(row_number() OVER () AS BIGINT) AS permit_id,", "permit_number,")
-_CURRENT_PROPERTIES_SQL = PROPERTIES_SQL.replace(
+CURRENT_PROPERTIES_SQL = PROPERTIES_SQL.replace(
     "CAST(row_number() OVER () AS BIGINT) AS property_id,", "received_at,"
 ).replace("FROM assessment_records", f"FROM ({LATEST_ASSESSMENT_VERSIONS_SQL}) latest")
 
@@ -108,7 +108,7 @@ accounts AS (
     SELECT account_number, assessed_value, received_at,
            CASE WHEN {address_sql("house_number")} <> '' AND {address_sql("street_name")} <> ''
                 THEN {address_sql("house_number || ' ' || street_name")} END AS address
-    FROM ({_CURRENT_PROPERTIES_SQL})
+    FROM ({CURRENT_PROPERTIES_SQL})
 )
 SELECT a.account_number, a.address, any_value(a.assessed_value) AS assessed_value, count(p.address) AS n_permits,
        coalesce(sum(p.project_value), 0) AS total_permit_value, max(p.issued_date) AS last_issued_date,
@@ -128,7 +128,7 @@ def _nearby_count_sql(distance_m: int) -> str:
 # The least and greatest count of permits that the allowed error of 50 metres leaves.
 NEARBY_PERMIT_BOUNDS_SQL = f"""
 SELECT a.account_number, {_nearby_count_sql(NEARBY_M - 50)} AS least, {_nearby_count_sql(NEARBY_M + 50)} AS greatest
-FROM ({_CURRENT_PROPERTIES_SQL}) a, ({_CURRENT_PERMITS_SQL}) p
+FROM ({CURRENT_PROPERTIES_SQL}) a, ({_CURRENT_PERMITS_SQL}) p
 WHERE a.latitude IS NOT NULL AND a.longitude IS NOT NULL
 GROUP BY a.account_number
 """

@@ -17,6 +17,7 @@ from parcelwise.config import run_folder
 from parcelwise.operators import (
     cleaning,
     clustering,
+    comparables,
     history,
     hot_spots,
     locations,
@@ -206,6 +207,10 @@ def nearby_permit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.nearby_permit_activity(_current_properties(spark, data_dir), _current_permits(spark, data_dir))
 
 
+def comparable_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparables.comparable_properties(_current_properties(spark, data_dir))
+
+
 # --- what was known when, and links between records ---------------------------------------
 
 
