@@ -145,16 +145,17 @@ def fit_value_model(train: DataFrame, rounds: int = 300, depth: int = 6, rate: f
     return ValueModel(prep, model, exact_median(train, "log_value"))
 
 
-def training_partitions(train: DataFrame, rows_per_partition: int = 1_000) -> int:
-    """Partitions for a bounded training set: enough to use the cores, few enough that each
+def training_partitions(train: DataFrame, rows_per_partition: int = 1_000, most_rows: int = 500_000) -> int:
+    """Partitions for a training set: enough to use the cores, few enough that each
     task of MLlib's per-level aggregations has real work.
 
     Every tree level is one aggregation job whose map tasks each send a full histogram, so
     many partitions only add reduce work; below about a thousand rows per task, launch
-    costs outweigh the split. The number follows from the rows alone, so that clusters of
-    any size fit the same trees.
+    costs outweigh the split. No partition gets many more than ``most_rows``. The number
+    follows from the rows alone, so that clusters of any size fit the same trees.
     """
-    return max(1, min(MAX_TRAINING_PARTITIONS, train.count() // rows_per_partition))
+    rows = train.count()
+    return max(1, min(MAX_TRAINING_PARTITIONS, rows // rows_per_partition), rows // most_rows)
 
 
 def model_scorecard(scored: DataFrame) -> DataFrame:

@@ -341,6 +341,12 @@ def value_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.feature_importance(run.model, run.scored)
 
 
+def value_model_renewal(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = cleaning.clean_property_columns(tables.assessment_records(spark, data_dir), keep=("received_at",))
+    features = checkpointed(marts.neighbourhood_permit_features(tables.mart(spark, data_dir)))
+    return valuation_job.renew_value_model(spark, records, features, run_folder(spark, "value_model_renewal"))
+
+
 # --- clusters and forecasts ------------------------------------------------------------
 
 
