@@ -1,5 +1,7 @@
 """Wording of common licenses and of the notices that refer to them."""
 
+from importlib.resources import files
+
 _MIT_GRANT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
@@ -35,10 +37,6 @@ LICENSE_TEXTS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
-    "MPL-2.0 text": (
-        'Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal entity that '
-        "creates, contributes to the creation of, or owns Covered Software."
-    ),
     "MPL-1.1 header": (
         'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/"
@@ -47,11 +45,6 @@ LICENSE_TEXTS = {
         "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
         "this software to the public domain worldwide."
     ),
-    "CC0-1.0 text": (
-        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights "
-        '(defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of authorship '
-        'and/or a database (each, a "Work").'
-    ),
     "Unlicense text": (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
         "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
@@ -63,7 +56,6 @@ TELLING_PHRASES = {
     "Apache-2.0 header": ["Apache License Version 2.0"],
     "Apache-2.0 notice": ["Apache License Version 2.0"],
     "MPL-2.0 header": ["Mozilla Public License v. 2.0"],
-    "MPL-2.0 text": ["Version 2.0"],
     "MPL-1.1 header": ["Version 1.1"],
 }
 
@@ -83,7 +75,7 @@ for _name, _kind, _version, _date in [
         "or (at your option) any later version.",
         "only header": f"{_free} {_title} version {_version} as published by the Free Software Foundation.",
         "notice": f"This work is licensed under the {_title}, version {_version}.",
-        "text": f"{_title} Version {_version}, {_date}",
+        "mention": f"{_title} Version {_version}, {_date}",
     }.items():
         LICENSE_TEXTS[f"{_name} {_form}"] = _text
         TELLING_PHRASES[f"{_name} {_form}"] = [_title, f"version {_version}"]
@@ -101,3 +93,9 @@ for _code, _words in {
         ):
             LICENSE_TEXTS[f"CC {_code} {_version} {_form}"] = _text
             TELLING_PHRASES[f"CC {_code} {_version} {_form}"] = [_phrase]
+
+
+def license_bodies() -> dict[str, str]:
+    """The longer licenses, whole."""
+    folder = files("parcelwise.llm") / "license_bodies"
+    return {f"{file.name.removesuffix('.txt')} text": file.read_text() for file in sorted(folder.iterdir(), key=lambda f: f.name)}

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from parcelwise.llm import decontaminate, licenses, line_templates, packing, quality, sharding, simhash, suffixes, tokens
+from parcelwise.llm.license_texts import license_bodies
 from parcelwise.operators.components import connected_components
 
 WORDS = "an be the river stone über naïve 字 x9 Cat's re-do a\tb 42 ok. \u0301 ##".split(" ")
@@ -311,6 +312,25 @@ def test_related_licenses_are_told_apart(spark):
     assert sorted((r["doc_id"], r["license"]) for r in licenses.find_licenses(df).collect()) == list(enumerate(wanted))
 
 
+def test_whole_licenses_give_their_own_name_only(spark):
+    bodies = license_bodies()
+    texts = dict(bodies)
+    gpl = bodies["GPL-2.0 text"]
+    words = gpl.split()
+    # Made-up changes: another word now and then, some words inserted, the appendix left out.
+    changed = " ".join(w if i % 40 else "changed" if i % 80 else f"{w} and more" for i, w in enumerate(words[: int(len(words) * 0.93)]))
+    rows = [*texts.values(), f"Our terms.\n{changed}", gpl[: len(gpl) // 2], "GNU General Public License Version 2, June 1991", f"{gpl}\n{gpl}"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = defaultdict(list)
+    for row in licenses.find_licenses(df).collect():
+        found[row["doc_id"]].append((row["license"], row["coverage"]))
+    n = len(texts)
+    assert {i: found[i] for i in range(n)} == {i: [(name, 1.0)] for i, name in enumerate(texts)}
+    assert [name for name, _ in found[n]] == ["GPL-2.0 text"] and 0.8 < found[n][0][1] < 0.93
+    assert "GPL-2.0 text" not in dict(found[n + 1]) and found[n + 2] == [("GPL-2.0 mention", 1.0)]
+    assert found[n + 3] == [("GPL-2.0 text", 1.0)] * 2
+
+
 def test_neighbouring_notices_have_their_own_rows(spark):
     text = "After all, the text is ours. All rights reserved. Printed in spring. All rights reserved."
     found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
