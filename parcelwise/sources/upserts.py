@@ -34,13 +34,14 @@ def apply_batch(
     the rows of all batches into the current ones and keeps the column ``part``.
     """
     rows = rows.withColumns({"part": part.cast("int"), "batch": F.lit(batch)})
-    touched = [row["part"] for row in rows.select("part").distinct().collect()]
-    if not touched:
-        return
     # Sorted, so that readers skip the parts of a batch that they don't need.
     _overwrite(rows.sortWithinPartitions("part"), f"{path}/batches", "batch")
     schema = StructType([*rows.schema.fields[:-2], PART, BATCH])
-    stored = spark.read.schema(schema).parquet(f"{path}/batches").filter(F.col("part").isin(touched)).drop("batch")
+    stored = spark.read.schema(schema).parquet(f"{path}/batches")
+    touched = [row["part"] for row in stored.filter(F.col("batch") == batch).select("part").distinct().collect()]
+    if not touched:
+        return
+    stored = stored.filter(F.col("part").isin(touched)).drop("batch")
     # Large partitions are written by several tasks.
     _overwrite(combined(stored).hint("rebalance", "part"), f"{path}/current", "part")
 
