@@ -66,7 +66,9 @@ def nearby_permit_activity(properties: DataFrame, permits: DataFrame, distance_m
 
     Both sides are summed up by cell first. The join then pairs cells of neighbouring tiles,
     and how many there are depends on the area covered, not on the rows or on a crowded place.
-    Properties without a location get nulls, permits without one count nowhere.
+    Properties without a location get nulls, permits without one count nowhere. Every cell is
+    sent to 27 tiles, which Spark doesn't foresee when it judges whether a side is small enough
+    to broadcast, so the join is always a shuffled one.
     """
     if distance_m > CELL_M * (TILE_CELLS - 1):
         raise ValueError("a tile must be wider than the distance")
@@ -78,8 +80,9 @@ def nearby_permit_activity(properties: DataFrame, permits: DataFrame, distance_m
     around = placed.filter("cell is not null").select("cell").distinct()
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.array(*[tile(axis) + step for step in (-1, 0, 1)])))
-    apart = sum((F.col(f"cell.{axis}") - F.col(f"other.{axis}")) ** 2 for axis in "xyz")
-    nearby = around.join(declared, ["x", "y", "z"]).filter(apart * CELL_M**2 <= distance_m**2).groupBy("cell").agg(
+    steps = [F.col(f"cell.{axis}") - F.col(f"other.{axis}") for axis in "xyz"]
+    apart = sum(step * step for step in steps)
+    nearby = around.join(declared.hint("merge"), ["x", "y", "z"]).filter(apart * CELL_M**2 <= distance_m**2).groupBy("cell").agg(
         F.sum("n").alias("n"), F.sum("value").alias("value")
     )
     known = F.col("cell").isNotNull()

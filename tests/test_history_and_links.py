@@ -116,3 +116,8 @@ def test_summaries_of_two_loads_merge(spark):
     early = F.col("project_value") < 150
     parts = summaries.monthly_summaries(df.filter(early)).unionByName(summaries.monthly_summaries(df.filter(~early | early.isNull())))
     assert sorted(summaries.range_statistics(parts).collect()) == sorted(summaries.range_statistics(summaries.monthly_summaries(df)).collect())
+
+
+def test_cells_sent_to_many_tiles_are_not_broadcast(spark, small_dir):
+    plan = q.nearby_permit_activity(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join [x#" in plan and "BroadcastHashJoin [x#" not in plan
