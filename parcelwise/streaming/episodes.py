@@ -1,15 +1,16 @@
 """Construction episodes: permits issued in quick succession at one address, found while records stream in.
 
-Spark keeps the open episodes of each address as state. A late record joins, extends or
+Spark keeps the open episodes of all addresses as state, many addresses together. A late record joins, extends or
 merges them as if it had come in time. An episode is closed, and leaves the state, once no
 record that would still be accepted can reach it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,49 +20,52 @@ from parcelwise.functions.dates import parse_issue_date
 from parcelwise.operators.locations import normalize_address
 from parcelwise.sources.storage import path_exists
 from parcelwise.streaming.common import read_arrivals, run, to_micros
+from parcelwise.streaming.groups import STATE, group_of, pack, unpack
 
 MAX_GAP_DAYS = 90
 MAX_LATE_DAYS = 1000
 DAY_MS = 86_400_000
 
-EPISODE = "struct<first_day: int, last_day: int, permits: array<string>>"
-STATE = f"episodes array<{EPISODE}>"
+# What a group of addresses keeps: the different permits of each open episode, one row for each day of issue.
+OPEN = pa.schema([("address", pa.string()), ("issue_day", pa.int32()), ("permit_number", pa.string())])
+EPISODE = "first_day int, last_day int, n_permits long"
+FOUND = f"address string, {EPISODE}, is_open boolean"
 # Per address and batch: the episodes closed by it, and all that are open after it.
-CHANGES = f"address string, closed array<{EPISODE}>, still_open array<{EPISODE}>"
-
-
-def merged(episodes: list[tuple[int, int, list[str]]], max_gap: int = MAX_GAP_DAYS) -> list[tuple[int, int, list[str]]]:
-    """Join episodes, given as first day, last day and permit numbers, that are at most ``max_gap`` days apart."""
-    out: list[tuple[int, int, list[str]]] = []
-    for first, last, permits in sorted(episodes, key=lambda episode: episode[:2]):
-        if out and first - out[-1][1] <= max_gap:
-            before = out.pop()
-            first, last, permits = before[0], max(last, before[1]), sorted({*before[2], *permits})
-        out.append((first, last, list(permits)))
-    return out
-
-
-def _update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    episodes = [tuple(episode) for episode in state.get[0]] if state.exists else []
-    if not state.hasTimedOut:
-        for batch in batches:
-            episodes += [(day, day, [permit]) for day, permit in zip(batch["issue_day"].tolist(), batch["permit_number"], strict=True)]
-            episodes = merged(episodes)
+CHANGES = f"address string, closed array<struct<{EPISODE}>>, still_open array<struct<{EPISODE}>>"
+
+
+def _update(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known = unpack(state.get) if state.exists else OPEN.empty_table().to_pandas()
+    new = [] if state.hasTimedOut else [batch[OPEN.names] for batch in batches]
+    rows = pd.concat([known, *new], ignore_index=True).drop_duplicates().sort_values(["address", "issue_day"], ignore_index=True)
+    starts = (rows["address"] != rows["address"].shift()) | (rows["issue_day"].diff() > MAX_GAP_DAYS)
+    rows["episode"] = starts.cumsum()
+    episodes = rows.groupby("episode").agg(
+        address=("address", "first"), first_day=("issue_day", "min"), last_day=("issue_day", "max"), n_permits=("permit_number", "nunique")
+    )
     earliest = state.getCurrentWatermarkMs() // DAY_MS  # records received from now on are issued on this day or later
-    still_open = [episode for episode in episodes if episode[1] + MAX_GAP_DAYS >= earliest]
-    closed = [episode for episode in episodes if episode[1] + MAX_GAP_DAYS < earliest]
-    if still_open:
-        state.update((still_open,))
-        state.setTimeoutTimestamp((min(last for _, last, _ in still_open) + MAX_GAP_DAYS + 1) * DAY_MS)
+    episodes["is_open"] = episodes["last_day"] + MAX_GAP_DAYS >= earliest
+    still_open = episodes[episodes["is_open"]]
+    if len(still_open):
+        state.update(pack(rows.loc[rows["episode"].isin(still_open.index), OPEN.names], OPEN))
+        state.setTimeoutTimestamp((int(still_open["last_day"].min()) + MAX_GAP_DAYS + 1) * DAY_MS)
     elif state.exists:
         state.remove()
-    yield pd.DataFrame({"address": [key[0]], "closed": [closed], "still_open": [still_open]})
+    changed = set(episodes.loc[~episodes["is_open"], "address"]).union(*(batch["address"] for batch in new))
+    yield episodes[episodes["address"].isin(changed)]
+
+
+def _by_address(episodes: DataFrame) -> DataFrame:
+    episode = F.struct("first_day", "last_day", "n_permits")
+    return episodes.groupBy("address").agg(
+        F.collect_list(F.when(~F.col("is_open"), episode)).alias("closed"), F.collect_list(F.when(F.col("is_open"), episode)).alias("still_open")
+    )
 
 
 def _episodes(rows: DataFrame, column: str) -> DataFrame:
     day = lambda name: F.date_from_unix_date(f"episode.{name}").alias(name)
     return rows.select("address", F.explode(column).alias("episode")).select(
-        "address", day("first_day"), day("last_day"), F.size("episode.permits").cast("long").alias("n_permits")
+        "address", day("first_day"), day("last_day"), "episode.n_permits"
     )
 
 
@@ -89,9 +93,9 @@ def construction_episodes(spark: SparkSession, source: str, store: str, checkpoi
     late = F.date_diff(F.to_date("received_at"), issued)
     accepted = late.between(0, MAX_LATE_DAYS)
 
-    def save(folder: str):
+    def save(folder: str, shaped: Callable[[DataFrame], DataFrame] = lambda batch: batch):
         def write(batch: DataFrame, batch_id: int) -> None:
-            numbered = batch.withColumn("batch", F.lit(batch_id))
+            numbered = shaped(batch).withColumn("batch", F.lit(batch_id))
             numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(folder)
 
         return write
@@ -99,10 +103,10 @@ def construction_episodes(spark: SparkSession, source: str, store: str, checkpoi
     rejected = rows.filter(~accepted).drop("issue_day").writeStream.foreachBatch(save(f"{store}/rejected"))
     run(rejected.option("checkpointLocation", f"{checkpoint}/rejected"), available_now)
     timed = rows.filter(accepted).withColumn("received_at", F.timestamp_micros(to_micros(F.col("received_at"))))
-    changes = timed.withWatermark("received_at", f"{MAX_LATE_DAYS} days").groupBy("address").applyInPandasWithState(
-        _update, CHANGES, STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-    run(changes.writeStream.outputMode("update").foreachBatch(save(f"{store}/changes")).option("checkpointLocation", f"{checkpoint}/changes"), available_now)
+    grouped = timed.select(group_of("address").alias("group"), *OPEN.names, "received_at").withWatermark("received_at", f"{MAX_LATE_DAYS} days")
+    found = grouped.groupBy("group").applyInPandasWithState(_update, FOUND, STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    changes = found.writeStream.outputMode("update").foreachBatch(save(f"{store}/changes", _by_address))
+    run(changes.option("checkpointLocation", f"{checkpoint}/changes"), available_now)
     if not path_exists(spark, f"{store}/changes"):
         return spark.createDataFrame([], "address string, first_day date, last_day date, n_permits long")
     return read_episodes(spark, store)
