@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck_over
 from helpers import assert_same_rows
+from parcelwise.lineage import COMPACT_CONF, checkpointed
 from parcelwise.operators import permit_patterns
 from parcelwise.operators.components import connected_components
 from parcelwise.operators.hot_spots import construction_hot_spots
@@ -58,6 +60,23 @@ def test_hot_spots_of_the_smallest_tables(spark, small_dir):
     assert {r["permit_number"]: (r["is_core"], r["hot_spot"]) for r in rows} == expected
 
 
+def test_crowded_places_are_not_compared_with_each_other(spark):
+    # Made-up places: 40,000 within about 50 metres would be 1.6 billion pairs; one more lies 90 metres north of them.
+    crowd = spark.range(40_000).selectExpr(
+        "format_string('p%05d', id) AS permit_number", "51 + (id % 200) * 2e-6 AS latitude", "-114 + (id div 200) * 2e-6 AS longitude"
+    )
+    beside = spark.createDataFrame([("a", 51.0012, -114.0), ("b", 51.01, -114.0)], crowd.schema)
+    found = construction_hot_spots(crowd.union(beside)).groupBy("is_core", "hot_spot").count().collect()
+    assert {(r["is_core"], r["hot_spot"]): r["count"] for r in found} == {(True, "a"): 40_001, (False, None): 1}
+
+
+def test_small_results_get_few_partitions(spark):
+    setting = spark.conf.get(COMPACT_CONF)
+    rows = spark.range(100).groupBy(F.expr("id % 50")).count()
+    assert checkpointed(rows, compact=True).rdd.getNumPartitions() < checkpointed(rows).rdd.getNumPartitions()
+    assert spark.conf.get(COMPACT_CONF) == setting
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(f"a{i:03d}", f"a{i + 1:03d}") for i in range(200)] + [("b", f"b{i}") for i in range(50)] + [("c", "c"), (None, "d")]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "src string, dst string")).collect()}
