@@ -4,6 +4,7 @@ import functools
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from helpers import rows_of
 from parcelwise import schemas
@@ -11,7 +12,7 @@ from parcelwise.operators import valuation
 from parcelwise.operators.features import exact_median
 from parcelwise.plans import entrypoints as q
 from parcelwise.plans import jobs, model_jobs, tables, valuation_job
-from parcelwise.sources.raw import null_missing_tokens
+from parcelwise.sources.raw import has_breaks_in_fields, null_missing_tokens
 
 RAW = ("permit_records", "assessment_records", "neighbourhood_profiles")
 
@@ -114,6 +115,24 @@ def test_permit_csv_files_load_like_the_records(spark, tmp_path):
         jobs.load_permits_csv(spark, f"{tmp_path}/bad")
 
 
+def test_large_csv_files_are_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    lines = [f'{i},"Elm, ""old"" St",{i}' for i in range(500)]
+    for name, more in (("flat", []), ("broken", ['500,"Elm\nSt",1'])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.csv").write_text("\n".join(["Account Number,Street Name,House Number", *lines, *more]))
+        assert has_breaks_in_fields(spark, f"{tmp_path}/{name}") == bool(more)
+    schema = StructType([f for f in schemas.RAW_ASSESSMENTS.fields if f.name in ("account_number", "street_name", "house_number")])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        flat, broken = (jobs.load_csv(spark, f"{tmp_path}/{name}", schema) for name in ("flat", "broken"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(flat.inputFiles()) > 1 and len(broken.inputFiles()) == 1
+    assert flat.filter("street_name = 'Elm, \"old\" St'").count() == 500
+    assert broken.filter("street_name = 'Elm\nSt'").count() == 1 and broken.count() == 501
+
+
 def test_value_model_estimates_every_account_and_ranks_its_inputs(spark, small_dir, monkeypatch):
     monkeypatch.setattr(valuation_job, "run_value_model", functools.partial(valuation_job.run_value_model, rounds=3))
     accounts = tables.assessment_records(spark, small_dir).select("account_number").distinct().count()
