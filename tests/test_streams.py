@@ -11,6 +11,7 @@ from parcelwise.operators.versions import latest_per_key
 from parcelwise.plans import tables
 from parcelwise.operators.marts import neighbourhood_monthly, permits_monthly, properties_by_neighbourhood
 from parcelwise.operators.cleaning import clean_permit_columns
+from parcelwise.plans import refresh
 from parcelwise.plans.refresh import applied_files, refresh_mart
 from parcelwise.plans.versions_job import upsert_latest_permits
 from parcelwise.sources import upserts
@@ -89,6 +90,19 @@ def test_refresh_equals_a_full_build_after_each_file(spark, small_dir):
     assert same(refresh_mart(spark, landing, where, props), stored)
 
 
+def test_refresh_reads_the_records_of_all_waiting_files_at_once(spark, small_dir, monkeypatch):
+    work = tempfile.mkdtemp(prefix="refresh-")
+    records, props = tables.permit_records(spark, small_dir), tables.property_rows(spark, small_dir)
+    files = sorted(r[0] for r in records.select("source_file").distinct().collect())[:3]
+    rows = records.filter(F.col("source_file").isin(files))
+    land(rows, os.path.join(work, "landing"))
+    cleaned = []
+    monkeypatch.setattr(refresh, "clean_permit_columns", lambda raw, **keep: cleaned.append(raw) or clean_permit_columns(raw, **keep))
+    stored = refresh_mart(spark, os.path.join(work, "landing"), os.path.join(work, "state"), props)
+    assert len(cleaned) == 1 and applied_files(spark, os.path.join(work, "state")) == files
+    assert same(stored, neighbourhood_monthly(permits_monthly(clean_permit_columns(rows)), properties_by_neighbourhood(props)))
+
+
 @pytest.fixture
 def breaks_off(monkeypatch):
     """Lets the write to a table's folder of that name fail once, after it has removed what was there."""
