@@ -72,8 +72,8 @@ def test_crowded_places_are_not_compared_with_each_other(spark):
 
 def test_small_results_get_few_partitions(spark):
     setting = spark.conf.get(COMPACT_CONF)
-    rows = spark.range(100).groupBy(F.expr("id % 50")).count()
-    assert checkpointed(rows, compact=True).rdd.getNumPartitions() < checkpointed(rows).rdd.getNumPartitions()
+    compact, plain = (checkpointed(spark.range(n).groupBy(F.expr("id % 50")).count(), compact=c) for n, c in ((100, True), (101, False)))
+    assert compact.rdd.getNumPartitions() < plain.rdd.getNumPartitions()
     assert spark.conf.get(COMPACT_CONF) == setting
 
 
