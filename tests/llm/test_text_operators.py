@@ -6,6 +6,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -64,6 +66,19 @@ def test_repeats_match_brute_force(docs, empty):
     assert suffixes.remove_repeats(empty).count() == 0
 
 
+def test_blocks_of_strings_take_less_room_than_a_rank_for_each():
+    text = invented(7, 3000)
+    n = len(text.encode()) - suffixes.LENGTH + 1
+    run = {"sample": 300, "low": 0, "high": n - 1, "shared": False}
+    batch = pa.RecordBatch.from_pydict({
+        "text_key": [1], "text": [text],
+        "runs": pa.array([[run]], pa.list_(pa.struct([("sample", pa.int32()), ("low", pa.int32()), ("high", pa.int32()), ("shared", pa.bool_())]))),
+    })
+    blocks = list(suffixes._blocks(iter([batch])))
+    assert sum(pc.sum(pc.subtract(b["high"], b["low"])).as_py() + len(b) for b in blocks) == n
+    assert sum(b.nbytes for b in blocks) < 8 * n
+
+
 def test_strings_that_differ_at_the_end_are_no_repeats(spark):
     # Two made-up texts whose hashes agree in 32 bits.
     common = "".join(random.Random(1).choices("abcdefgh ", k=388))
