@@ -59,6 +59,26 @@ def test_towers_far_places_and_missing_values(spark):
         assert mine["median_value"] == (values[(len(values) - 1) // 2] + values[len(values) // 2]) / 2
 
 
+def test_a_search_moves_its_finds_once(spark):
+    schema = "home long, wanted long, tax_class string, latitude double, longitude double"
+    places = spark.createDataFrame([(1, 1, "A", 49.9, -97.1)], schema)
+    there = "account_number long, assessed_value double, tax_class string, latitude double, longitude double"
+    candidates = spark.createDataFrame([(2, 1e5, "A", 49.9001, -97.1)], there)
+    found = comparables._within_reach(places.hint("merge"), candidates, 64, 11)
+    # The places, the candidates and what was found near each place.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert [len(r["nearest"]) for r in found.collect()] == [1]
+
+
+def test_unusual_coordinates_name_the_same_points(spark):
+    # Made-up accounts: each pair is one point near a pole or the date line, written in two ways.
+    spots = [(80.0, 10.0), (100.0, 190.0), (10.0, 179.99995), (10.0, -180.00005), (-89.99999, 5.0), (-90.00001, 185.0)]
+    rows = [(i, 1e5, "A", lat, lon) for i, (lat, lon) in enumerate(spots)]
+    schema = "account_number long, assessed_value double, tax_class string, latitude double, longitude double"
+    found = comparables.comparable_properties(spark.createDataFrame(rows, schema), 1).collect()
+    assert {r["account_number"]: r["comparables"] for r in found} == {0: [1], 1: [0], 2: [3], 3: [2], 4: [5], 5: [4]}
+
+
 def test_no_properties(spark):
     empty = spark.createDataFrame([], "account_number long, assessed_value double, tax_class string, latitude double, longitude double")
     assert comparables.comparable_properties(empty).count() == 0
