@@ -120,6 +120,18 @@ def test_sample_exact_returns_all_when_asking_for_more(spark):
     assert sampling.sample_exact(df, "k", 100).count() == 10
 
 
+def test_sampling_computes_its_slice_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def usable(key):
+        seen.add(1)
+        return True
+
+    df = spark.range(3000).select(F.col("id").alias("k")).filter(F.udf(usable, "boolean")("k"))
+    assert len(sampling.sample_exact(df, "k", 300, salt="t").collect()) == 300
+    assert seen.value < 3000 + 2 * 300  # all rows to count them, then about 500 to pick from
+
+
 def test_stratified_sample_quotas(spark):
     rows = [(i, "A") for i in range(1, 701)] + [(i, "B") for i in range(701, 991)] + [(i, None) for i in range(991, 1001)]
     df = spark.createDataFrame(rows, "property_id long, tax_class string")
